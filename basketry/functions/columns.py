@@ -105,3 +105,15 @@ def exact_mean(total: Column, count: Column, scale: int = 6) -> Column:
     q = F.when(r1 * 2 >= n, q1 + 1).otherwise(q1)
     signed = F.when(total < 0, -q).otherwise(q)
     return (signed / unit).cast(f"decimal({18 + scale},{scale})")
+
+
+def exact_floor_div(x: Column, d: Column) -> Column:
+    """floor(x / d) for exact decimals with d > 0, immune to division rounding.
+
+    Spark divides decimals at a bounded scale and rounds; a quotient just
+    below an integer can round up to it. The candidate is corrected with
+    exact products.
+    """
+    q = F.floor(x / d)
+    q = F.when(q * d > x, q - 1).otherwise(q)
+    return F.when((q + 1) * d <= x, q + 1).otherwise(q)

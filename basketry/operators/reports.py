@@ -136,9 +136,9 @@ def avg_order_value(customers: DataFrame, orders: DataFrame, items: DataFrame) -
     )
 
 
-# Exact mean rounded half away from zero to 6 places, in integer arithmetic:
-# s is the sum in cents, n the number of orders.
-_MEAN6 = (
+# Exact mean rounded half away from zero to 6 places, in DuckDB integer
+# arithmetic: s is the sum in cents, n the number of orders.
+MEAN6_SQL = (
     "CAST(sign(s) * ((2 * abs(s) * 10000 + n) // (2 * n)) AS DECIMAL(38,0))"
     " / CAST(1000000 AS DECIMAL(38,0))"
 )
@@ -150,7 +150,7 @@ WITH t AS (
   SELECT o.customer_id, CAST(SUM(t.order_total) * 100 AS HUGEINT) AS s, COUNT(*) AS n
   FROM shop_orders o JOIN t ON t.order_id = o.id GROUP BY o.customer_id
 )
-SELECT c.id, c.name, CAST({_MEAN6} AS DECIMAL(24,6)) AS average_order_value
+SELECT c.id, c.name, CAST({MEAN6_SQL} AS DECIMAL(24,6)) AS average_order_value
 FROM per JOIN customers c ON c.id = per.customer_id
 ORDER BY average_order_value DESC, c.id
 """
