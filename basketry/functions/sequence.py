@@ -35,7 +35,33 @@ def _position(df: DataFrame, col: str) -> Column:
         return F.timestamp_diff("MICROSECOND", epoch, c).cast("double")
     if isinstance(dtype, T.DateType):
         return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
-    return c.cast("double")
+    if isinstance(dtype, T.StringType):
+        # The first six UTF-8 bytes, left-aligned, as an exact integer: byte
+        # order is code point order, and a prefix never sorts after its
+        # extensions.
+        head = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
+        return F.conv(head, 16, 10).cast("double")
+    pos = c.cast("double")
+    return F.when(~F.isnan(pos), pos)
+
+
+def _is_fractional(df: DataFrame, col: str) -> bool:
+    return isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType))
+
+
+def row_numbers(
+    df: DataFrame, order: list[str], out: str, hot_share: float = DEFAULT_HOT_SHARE
+) -> DataFrame:
+    """Add ``out`` = 1, 2, ... in ``order`` across the whole DataFrame.
+
+    A global ``row_number`` would sort everything in one task; here the whole
+    table is one key, cut into range slices that are numbered in parallel
+    and offset by the counts of the slices before them. Rows equal in
+    ``order`` get consecutive numbers in either order.
+    """
+    tagged = df.withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1).cast("bigint"))
+    numbered = running_sum(tagged, "_all", order, "_one", out, hot_share)
+    return numbered.drop("_all", "_one")
 
 
 def key_slices(
@@ -62,8 +88,11 @@ def key_slices(
     capped = F.least(bucket, F.col("_nb") - 1)
     # Ordinary keys keep one slice, 0. A hot key's rows with a null position
     # sort first and take slice 0; its buckets are slices 1..nb.
+    is_nan = F.isnan(F.col(order[0])) if _is_fractional(df, order[0]) else F.lit(False)
     slice_ = (
-        F.when(F.col("_nb").isNull() | F.col("_pos").isNull(), F.lit(0))
+        F.when(F.col("_nb").isNull(), F.lit(0))
+        .when(is_nan, F.col("_nb") + 1)
+        .when(F.col("_pos").isNull(), F.lit(0))
         .when(span <= 0, F.lit(1))
         .otherwise(capped + 1)
         .cast("int")

@@ -15,7 +15,8 @@ from basketry.functions.columns import brand_of, exact_mean, month_start
 from basketry.operators.reports import MEAN6_SQL, order_totals
 from basketry.sources.tables import shop_tables
 
-ZERO_MONEY = F.lit(0).cast("decimal(20,2)")
+def _zero_money():
+    return F.lit(0).cast("decimal(20,2)")
 
 
 def orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def customer_order_stats(
         "name",
         F.coalesce("orders", zero).alias("orders"),
         F.coalesce("orders_with_lines", zero).alias("orders_with_lines"),
-        F.coalesce(F.col("spend").cast("decimal(20,2)"), ZERO_MONEY).alias("total_spend"),
+        F.coalesce(F.col("spend").cast("decimal(20,2)"), _zero_money()).alias("total_spend"),
         F.when(
             F.col("orders_with_lines") > 0,
             exact_mean(F.col("spend"), F.col("orders_with_lines")),
@@ -99,7 +100,7 @@ def product_sales_summary(products: DataFrame, items: DataFrame) -> DataFrame:
             F.coalesce("lines", zero).alias("lines"),
             F.coalesce("orders", zero).alias("orders"),
             F.coalesce(F.col("units").cast("bigint"), zero).alias("units"),
-            F.coalesce(F.col("revenue").cast("decimal(20,2)"), ZERO_MONEY).alias("revenue"),
+            F.coalesce(F.col("revenue").cast("decimal(20,2)"), _zero_money()).alias("revenue"),
         )
     )
 
@@ -144,7 +145,7 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.col("orders").cast("bigint").alias("orders"),
         F.col("orders_with_lines").cast("bigint").alias("orders_with_lines"),
         "customers",
-        F.coalesce(F.col("revenue").cast("decimal(20,2)"), ZERO_MONEY).alias("revenue"),
+        F.coalesce(F.col("revenue").cast("decimal(20,2)"), _zero_money()).alias("revenue"),
     ).orderBy(F.asc_nulls_last("month"))
 
 
