@@ -31,6 +31,14 @@ from basketry.functions.columns import conform_money
 from basketry.operators.integrity import assign_ids, known_ids
 from basketry.sources.tables import append_table, read_table, table_row_counts
 
+# The incoming batch that feeds each stored table.
+BATCH_OF = {
+    "customers": "incoming_customers",
+    "products": "incoming_products",
+    "shop_orders": "incoming_orders",
+    "order_items": "incoming_order_items",
+}
+
 RULES = T.StructType(
     [T.StructField("rule", T.StringType()), T.StructField("violations", T.LongType())]
 )
@@ -257,8 +265,7 @@ def load_shop_batch(
     Order references may point to stored customers only; line references to
     stored or incoming orders and products.
     """
-    load_id = batch_fingerprint({f"incoming_{t}": batches[f"incoming_{t}"] for t in tables if
-                                 f"incoming_{t}" in batches})
+    load_id = batch_fingerprint({BATCH_OF[t]: batches[BATCH_OF[t]] for t in tables})
     plan = read_plan(spark, store, load_id)
     if plan is None:
         stored = {t: read_table(spark, store, t) for t in tables_needed(tables)}
