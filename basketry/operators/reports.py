@@ -207,8 +207,13 @@ HAVING COUNT(o.id) > 5
 
 
 def never_ordered_products(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Products that no order line names (an anti join, not an outer join)."""
-    sold = items.select(F.col("product_id").alias("id"))
+    """Products that no order line names (an anti join, not an outer join).
+
+    The sold ids are made distinct first: map-side partial aggregation folds a
+    best-selling product to one row per task, so the anti join's right side
+    is at most the catalogue, with no skewed key.
+    """
+    sold = items.select(F.col("product_id").alias("id")).distinct()
     return products.select("id", "name").join(sold, "id", "left_anti")
 
 
@@ -246,8 +251,8 @@ FROM shop_orders GROUP BY 1 ORDER BY 1 ASC NULLS LAST
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Customers who are the customer of no order."""
-    buyers = orders.select(F.col("customer_id").alias("id"))
+    """Customers who are the customer of no order (buyer ids folded first)."""
+    buyers = orders.select(F.col("customer_id").alias("id")).distinct()
     return customers.select("id", "email", "name", "created_at").join(
         buyers, "id", "left_anti"
     )
@@ -261,7 +266,7 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.id)
 
 def orders_without_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders that no order line belongs to."""
-    with_lines = items.select(F.col("order_id").alias("id"))
+    with_lines = items.select(F.col("order_id").alias("id")).distinct()
     return orders.select("id", "customer_id", "created_at").join(
         with_lines, "id", "left_anti"
     )
