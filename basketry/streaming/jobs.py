@@ -244,25 +244,36 @@ def classify_lines(
         .when(F.col("_t").isNotNull(), "duplicate_id")
     )
     cols = ["id", "order_id", "product_id", "quantity", "total_price"]
-    staged = marked.withColumn("reason", first).withColumn(
-        "_rid", F.monotonically_increasing_id()
+    # Exact copies are folded into one row with a count, so that of the rows
+    # still valid that share an id the smallest can be accepted once and
+    # every other copy rejected -- deterministically, with no row tags. Both
+    # aggregations are partially aggregated, so a much repeated id does not
+    # gather in one task.
+    copies = (
+        marked.withColumn("reason", first)
+        .groupBy(*cols, "reason")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    # Of the rows still valid that share an id, the smallest is accepted; the
-    # row tag only separates identical copies, so which copy wins does not
-    # change the output. A min per id is partially aggregated before its
-    # shuffle, so a much repeated id does not gather in one task.
     winner = (
-        staged.where(F.col("reason").isNull())
+        copies.where(F.col("reason").isNull())
         .groupBy("id")
-        .agg(F.min(F.struct(*cols[1:], "_rid")).alias("_w"))
-        .select("id", F.col("_w._rid").alias("_rid"), F.lit(True).alias("_won"))
+        .agg(F.min(F.struct(*cols[1:])).alias("_w"))
     )
-    judged = staged.join(winner, ["id", "_rid"], "left")
-    reason = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("_won").isNull(), F.lit("duplicate_id"))
+    judged = copies.join(winner, "id", "left").withColumn(
+        "_won",
+        F.when(F.col("reason").isNull() & (F.struct(*cols[1:]) == F.col("_w")), 1).otherwise(0),
     )
-    return judged.select(*cols, reason.alias("reason"))
+    accepted = judged.where(F.col("_won") == 1).select(*cols, F.lit(None).cast("string").alias("reason"))
+    rejected = judged.where(F.col("_n") > F.col("_won")).select(
+        *cols,
+        F.explode(
+            F.array_repeat(
+                F.coalesce(F.col("reason"), F.lit("duplicate_id")),
+                (F.col("_n") - F.col("_won")).cast("int"),
+            )
+        ).alias("reason"),
+    )
+    return accepted.unionByName(rejected)
 
 
 def start_validated_line_append(
