@@ -22,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import checkpoint_dir
+from basketry.session import materialize
 from basketry.sources.tables import shop_tables
 
 
@@ -41,26 +41,81 @@ def _at_least(count_col: str, share: float, total: str) -> F.Column:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def _frequent_singletons(b: DataFrame, keep) -> DataFrame:
     return b.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(keep)
 
 
-def basket_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
-    """Unordered pairs of different products found together in >= min_orders baskets."""
+def _pairs_within(rows: DataFrame, group: list[str]) -> DataFrame:
+    """(group..., product_a, product_b) for every pair of products of a group."""
+    left = rows.select(*group, F.col("product_id").alias("product_a"))
+    right = rows.select(*group, F.col("product_id").alias("product_b"))
+    return left.join(right, group).where(F.col("product_a") < F.col("product_b"))
+
+
+def basket_pairs(items: DataFrame, min_orders: int = 2, large_basket: int = 100) -> DataFrame:
+    """Unordered pairs of different products found together in >= min_orders baskets.
+
+    Products in fewer than ``min_orders`` baskets are dropped first. Baskets
+    of at most ``large_basket`` products contribute their pairs directly
+    (at most large_basket^2 / 2 each). A larger basket never has its own
+    pairs listed: a pair can only reach two baskets through it if a second
+    basket holds both products too, so large baskets are intersected pairwise
+    and only pairs inside an intersection are listed -- each of those is
+    already in two baskets, i.e. part of the answer. Every candidate pair
+    then gains the number of large baskets holding both of its products,
+    found by joining the candidates to the large baskets' product lists.
+    """
+    if min_orders < 2:
+        # Then a pair of one basket counts on its own: every basket is paired.
+        large_basket = 2**62
     b = baskets(items)
     frequent = _frequent_singletons(b, F.col("orders") >= min_orders).select("product_id")
     fb = b.join(frequent, "product_id", "left_semi")
-    left = fb.select("order_id", F.col("product_id").alias("product_a"))
-    right = fb.select("order_id", F.col("product_id").alias("product_b"))
-    return (
-        left.join(right, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
+    sizes = fb.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    sized = fb.join(sizes, "order_id")
+    small = sized.where(F.col("_size") <= large_basket).select("order_id", "product_id")
+    large = materialize(
+        sized.where(F.col("_size") > large_basket).select("order_id", "product_id")
+    )
+    small_counts = (
+        _pairs_within(small, ["order_id"])
         .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders"))
+        .agg(F.count(F.lit(1)).alias("_small"))
+    )
+    if large.isEmpty():
+        return small_counts.where(F.col("_small") >= min_orders).withColumnRenamed(
+            "_small", "orders"
+        )
+    shared = (
+        large.select(F.col("order_id").alias("_l1"), "product_id")
+        .join(large.select(F.col("order_id").alias("_l2"), "product_id"), "product_id")
+        .where(F.col("_l1") < F.col("_l2"))
+    )
+    from_large = _pairs_within(shared, ["_l1", "_l2"]).select("product_a", "product_b")
+    candidates = (
+        small_counts.select("product_a", "product_b").unionByName(from_large).distinct()
+    )
+    holders_a = large.select(F.col("order_id").alias("_l"), F.col("product_id").alias("product_a"))
+    holders_b = large.select(F.col("order_id").alias("_l"), F.col("product_id").alias("product_b"))
+    large_counts = (
+        candidates.join(holders_a, "product_a")
+        .join(holders_b, ["_l", "product_b"], "left_semi")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("_large"))
+    )
+    return (
+        candidates.join(small_counts, ["product_a", "product_b"], "left")
+        .join(large_counts, ["product_a", "product_b"], "left")
+        .select(
+            "product_a",
+            "product_b",
+            (F.coalesce("_small", F.lit(0)) + F.coalesce("_large", F.lit(0)))
+            .cast("bigint")
+            .alias("orders"),
+        )
         .where(F.col("orders") >= min_orders)
     )
 

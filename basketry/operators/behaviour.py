@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import month_start, months_between_starts
 from basketry.functions.sequence import previous_value, running_sum
 from basketry.operators.reports import order_totals
+from basketry.session import materialize
 from basketry.sources.tables import shop_tables
 
 MICROS_PER_DAY = 86_400_000_000
@@ -79,7 +80,7 @@ def rows_strictly_before(df: DataFrame, measures: dict[str, Column]) -> DataFram
     for name, col in measures.items():
         part = df.select(F.lit(name).alias("_m"), col.cast(value_type).alias("_v"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    counts = stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = materialize(stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_cnt")))
     cum = running_sum(counts, "_m", ["_v"], "_cnt", "_upto").withColumn(
         "_before", F.col("_upto") - F.col("_cnt")
     )
@@ -123,6 +124,8 @@ def rfm_scores(
             F.coalesce(F.col("spend"), F.lit(0)).cast("decimal(20,2)").alias("monetary"),
         )
     )
+    # One row per customer, read by every rank branch: written once.
+    base = materialize(base)
     # "Better" is smaller recency, larger frequency, larger spend.
     ranked = rows_strictly_before(
         base,

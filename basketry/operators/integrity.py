@@ -206,8 +206,30 @@ def orphan_rows(child: DataFrame, fk: str, parent_keys: DataFrame) -> DataFrame:
     )
 
 
+def present_keys(stored_keys: DataFrame, batch: DataFrame, col: str) -> DataFrame:
+    """The distinct values of ``batch.col`` that occur in ``stored_keys.col``.
+
+    The stored side is filtered by the batch's keys (a semi join whose build
+    side is the batch), so a large stored table is scanned but not shuffled
+    when the batch is small, and what comes out is at most the batch's keys.
+    """
+    wanted = batch.where(F.col(col).isNotNull()).select(col).distinct()
+    return stored_keys.select(col).join(wanted, col, "left_semi").distinct()
+
+
+def batch_orphans(batch: DataFrame, fk: str, parent_keys: DataFrame) -> DataFrame:
+    """Batch rows whose non-null ``fk`` is none of ``parent_keys.id``."""
+    parents = parent_keys.select(F.col("id").alias(fk))
+    found = present_keys(parents, batch, fk)
+    return (
+        batch.where(F.col(fk).isNotNull())
+        .join(found, fk, "left_anti")
+        .select(*batch.columns)
+    )
+
+
 def orphan_incoming_orders(customers: DataFrame, batch: DataFrame) -> DataFrame:
-    return orphan_rows(batch, "customer_id", customers).select("id", "customer_id", "created_at")
+    return batch_orphans(batch, "customer_id", customers).select("id", "customer_id", "created_at")
 
 
 ORPHAN_INCOMING_ORDERS_SQL = """
@@ -234,8 +256,8 @@ def orphan_incoming_order_items(
 ) -> DataFrame:
     """Incoming lines whose order or product exists neither stored nor incoming."""
     cols = ["id", "order_id", "product_id"]
-    no_order = orphan_rows(batch.select(*cols), "order_id", known_ids(orders, new_orders))
-    no_product = orphan_rows(
+    no_order = batch_orphans(batch.select(*cols), "order_id", known_ids(orders, new_orders))
+    no_product = batch_orphans(
         batch.select(*cols), "product_id", known_ids(products, new_products)
     )
     return (

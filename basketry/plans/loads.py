@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from basketry.functions.columns import conform_money
-from basketry.operators.integrity import assign_ids, known_ids
+from basketry.operators.integrity import assign_ids, batch_orphans, known_ids, present_keys
 from basketry.sources.tables import append_table, read_table, table_row_counts
 
 # The incoming batch that feeds each stored table.
@@ -58,9 +58,7 @@ def _rule_rows(df: DataFrame, rules: dict[str, F.Column]) -> DataFrame:
 def _duplicate_rows(batch: DataFrame, stored: DataFrame, col: str) -> DataFrame:
     """Batch keys with their row count n and whether the key is already stored."""
     keys = batch.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    in_store = keys.join(stored.select(col), col, "left_semi").select(
-        col, F.lit(True).alias("stored")
-    )
+    in_store = present_keys(stored, batch, col).select(col, F.lit(True).alias("stored"))
     return keys.join(in_store, col, "left").select(
         col, "n", F.coalesce("stored", F.lit(False)).alias("stored")
     )
@@ -77,10 +75,8 @@ def _duplicate_count(name: str, batch: DataFrame, stored: DataFrame, col: str) -
 
 
 def _orphan_count(name: str, batch: DataFrame, fk: str, parents: DataFrame) -> DataFrame:
-    keys = parents.select(F.col("id").alias(fk))
     return (
-        batch.where(F.col(fk).isNotNull())
-        .join(keys, fk, "left_anti")
+        batch_orphans(batch, fk, parents)
         .agg(F.count(F.lit(1)).alias("violations"))
         .select(F.lit(name).alias("rule"), "violations")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None):
@@ -39,7 +41,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir() or conf
+    if spark.sparkContext.master.startswith("local"):
+        # One machine: its own disk is the storage every executor reaches.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; iterative jobs need a shared folder "
         "to checkpoint to"
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a small intermediate feeds many branches of a plan: each
+    branch then reads the copy instead of re-planning and recomputing its
+    whole history, and a lost executor costs a re-read, not a recompute.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -120,3 +120,22 @@ def test_heavy_hitters(lines):
     n = sum(counts.values())
     assert set(rows) == {p for p, c in counts.items() if c >= 0.05 * n}
     assert all(rows[p] == counts[p] for p in rows)
+
+
+def test_pairs_with_large_baskets(spark, lines):
+    """Large baskets are never paired out, yet the counts equal brute force."""
+    rng = random.Random(11)
+    extra, line_id = [], 10_000
+    for order in (5000, 5001, 5002):
+        for product in rng.sample(range(1, 40), 25):
+            line_id += 1
+            extra.append((line_id, order, product, 1, D("1.00")))
+    big = lines.unionByName(spark.createDataFrame(extra, S.ORDER_ITEMS))
+    want = Counter()
+    for b in _baskets(big).values():
+        want.update(itertools.combinations(sorted(b), 2))
+    for min_orders in (2, 3):
+        expect = {k: v for k, v in want.items() if v >= min_orders}
+        got = {(r[0], r[1]): r[2]
+               for r in baskets.basket_pairs(big, min_orders, large_basket=4).collect()}
+        assert got == expect
