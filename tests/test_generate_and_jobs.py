@@ -86,6 +86,7 @@ def test_report_folder_records_failures(spark):
 
 def test_load_cases(spark):
     """One appended row each, with the outcome the shop's rules give."""
+    # Customers and emails here are made up for the test.
     customers = spark.createDataFrame(
         [(1, "ada@example.com", "Ada", None), (2, "bo@example.com", "Bo", None)], S.CUSTOMERS
     )

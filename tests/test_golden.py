@@ -15,6 +15,7 @@ def ts(text):
 
 @pytest.fixture(scope="module")
 def shop(spark):
+    # Customers, emails and products here are made up for the test.
     customers = spark.createDataFrame(
         [
             (1, "ada@example.com", "Ada", None),

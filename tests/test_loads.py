@@ -14,6 +14,7 @@ from basketry.sources.tables import read_table, table_path
 
 @pytest.fixture()
 def store(spark):
+    # Customers, emails and products here are made up for the test.
     root = tempfile.mkdtemp(prefix="basketry-store-")
     spark.createDataFrame(
         [(1, "ada@example.com", "Ada", None), (2, "bo@example.com", "Bo", None)], S.CUSTOMERS
