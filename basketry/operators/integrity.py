@@ -303,39 +303,58 @@ def _sum_rows(name: str, groups: DataFrame) -> DataFrame:
     )
 
 
-def _any_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    pred = None
-    for c in cols:
-        p = F.col(c).isNull()
-        pred = p if pred is None else pred | p
-    return df.where(pred)
-
-
 def stored_integrity_audit(
     customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
 ) -> DataFrame:
-    """Recheck keys, required columns and references of the stored tables."""
+    """Recheck keys, required columns and references of the stored tables.
+
+    Each table's null check rides along with its key's duplicate count in
+    one aggregation by key, so a table is shuffled once for both.
+    """
     checks = [
-        _count_rows("customers_null", _any_null(customers, ["id", "email", "name"])),
-        _sum_rows("customers_duplicate_id", _rows_sharing(customers, "id")),
+        _key_audit("customers", customers, ["id", "email", "name"]),
         _sum_rows("customers_duplicate_email", _rows_sharing(customers, "email")),
-        _count_rows("products_null", _any_null(products, ["id", "name", "price"])),
-        _sum_rows("products_duplicate_id", _rows_sharing(products, "id")),
-        _count_rows("orders_null", _any_null(orders, ["id", "customer_id"])),
-        _sum_rows("orders_duplicate_id", _rows_sharing(orders, "id")),
+        _key_audit("products", products, ["id", "name", "price"]),
+        _key_audit("orders", orders, ["id", "customer_id"]),
         _count_rows("orders_orphan_customer", orphan_rows(orders, "customer_id", customers)),
-        _count_rows(
-            "items_null",
-            _any_null(items, ["id", "order_id", "product_id", "quantity", "total_price"]),
-        ),
-        _sum_rows("items_duplicate_id", _rows_sharing(items, "id")),
+        _key_audit("items", items, ["id", "order_id", "product_id", "quantity", "total_price"]),
         _count_rows("items_orphan_order", orphan_rows(items, "order_id", orders)),
         _count_rows("items_orphan_product", orphan_rows(items, "product_id", products)),
     ]
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)
-    return out
+    order = [
+        "customers_null", "customers_duplicate_id", "customers_duplicate_email",
+        "products_null", "products_duplicate_id", "orders_null", "orders_duplicate_id",
+        "orders_orphan_customer", "items_null", "items_duplicate_id", "items_orphan_order",
+        "items_orphan_product",
+    ]
+    rank = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("check_name"))
+    return out.orderBy(rank).select("check_name", "violations")
+
+
+def _key_audit(prefix: str, df: DataFrame, required: list[str]) -> DataFrame:
+    """<prefix>_null and <prefix>_duplicate_id rows from one aggregation by id."""
+    missing = None
+    for c in required:
+        p = F.col(c).isNull()
+        missing = p if missing is None else missing | p
+    per_key = df.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(missing, F.lit(1))).alias("nulls")
+    )
+    totals = per_key.agg(
+        F.coalesce(F.sum("nulls"), F.lit(0)).cast("bigint").alias("_null"),
+        F.coalesce(
+            F.sum(F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)
+        ).cast("bigint").alias("_dup"),
+    )
+    return totals.select(
+        F.expr(
+            f"stack(2, '{prefix}_null', _null, '{prefix}_duplicate_id', _dup)"
+            " AS (check_name, violations)"
+        )
+    )
 
 
 def _dup_sql(name: str, table: str, col: str) -> str:

@@ -14,6 +14,7 @@ import os
 from collections.abc import Callable
 from importlib import resources
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,7 +141,29 @@ def materialize_reports(
     ``tables`` are DataFrames whose file lists were fixed when they were
     created, so every report reads the same snapshot of an append-only store.
     """
-    return _write_all(spark, report_builders(tables), out_dir, "report", keep_going=False)
+    with shared_order_totals(tables):
+        return _write_all(spark, report_builders(tables), out_dir, "report", keep_going=False)
+
+
+class shared_order_totals:
+    """Keep the per-order totals cached while several reports are written.
+
+    Four reports start from the same aggregation of the lines; Spark's cache
+    manager substitutes the cached result into every plan that contains it,
+    so the lines are aggregated once. Cached blocks lost with an executor
+    are recomputed from their lineage.
+    """
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        self.totals = R.order_totals(tables["order_items"])
+
+    def __enter__(self):
+        self.totals.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.totals
+
+    def __exit__(self, *exc):
+        self.totals.unpersist()
+        return False
 
 
 def chart_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
@@ -159,7 +182,8 @@ def chart_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataF
 
 def report_chart_data(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Build and write every chart dataset; a failed one gets a null row_count."""
-    return _write_all(spark, chart_builders(tables), out_dir, "dataset", keep_going=True)
+    with shared_order_totals(tables):
+        return _write_all(spark, chart_builders(tables), out_dir, "dataset", keep_going=True)
 
 
 def run_packaged_report_from_store(spark: SparkSession, store: str) -> DataFrame:
