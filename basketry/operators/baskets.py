@@ -77,18 +77,12 @@ def basket_pairs(items: DataFrame, min_orders: int = 2, large_basket: int = 100)
     sizes = fb.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
     sized = fb.join(sizes, "order_id")
     small = sized.where(F.col("_size") <= large_basket).select("order_id", "product_id")
-    large = materialize(
-        sized.where(F.col("_size") > large_basket).select("order_id", "product_id")
-    )
+    large = sized.where(F.col("_size") > large_basket).select("order_id", "product_id")
     small_counts = (
         _pairs_within(small, ["order_id"])
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("_small"))
     )
-    if large.isEmpty():
-        return small_counts.where(F.col("_small") >= min_orders).withColumnRenamed(
-            "_small", "orders"
-        )
     shared = (
         large.select(F.col("order_id").alias("_l1"), "product_id")
         .join(large.select(F.col("order_id").alias("_l2"), "product_id"), "product_id")
