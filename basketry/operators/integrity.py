@@ -17,8 +17,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.functions.columns import conform_money
+from basketry.schema import schema_of
 from basketry.functions.sequence import row_numbers
 from basketry.sources.tables import incoming_tables, shop_tables
 
@@ -39,6 +41,39 @@ def conform_incoming_order_items(batch: DataFrame) -> DataFrame:
     )
 
 
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Cast a raw batch to a stored table's declared columns, by column name.
+
+    Money is rounded half away from zero to cents from the value's shortest
+    decimal text; a fractional integer is rounded before its cast rather than
+    truncated. A value that cannot fit its column (NaN or too large money, an
+    integer out of range) raises when the rows are computed, instead of
+    turning silently into null. Nulls stay null: the null checks judge them.
+    """
+    out = []
+    for f in schema_of(name).fields:
+        if f.name not in df.columns:
+            raise ValueError(f"{name}: batch has no column {f.name}")
+        c = F.col(f.name)
+        source = df.schema[f.name].dataType
+        if isinstance(f.dataType, T.DecimalType) and isinstance(source, (T.DoubleType, T.FloatType)):
+            amount, ok = conform_money(c)
+            value = F.when(ok, amount).otherwise(
+                F.raise_error(F.concat(F.lit(f"{name}.{f.name} cannot hold "), c.cast("string")))
+            )
+        elif isinstance(f.dataType, (T.IntegerType, T.LongType)) and isinstance(
+            source, (T.DoubleType, T.FloatType, T.DecimalType)
+        ):
+            value = F.round(c).try_cast(f.dataType)
+            value = F.when(c.isNull() | value.isNotNull(), value).otherwise(
+                F.raise_error(F.concat(F.lit(f"{name}.{f.name} cannot hold "), c.cast("string")))
+            )
+        else:
+            value = c.cast(f.dataType)
+        out.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*out)
+
+
 def stamp_missing_created_at(batch: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Give ``now`` to a batch that has no created_at column.
 

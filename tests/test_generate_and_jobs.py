@@ -121,3 +121,17 @@ def test_load_cases(spark):
     assert {r["created_at"] for r in stamped.collect()} == {dt.datetime(2026, 1, 1)}
     kept = I.stamp_missing_created_at(orders, dt.datetime(2026, 1, 1))
     assert {r["created_at"] for r in kept.collect()} == {None}
+
+
+def test_conform_table_rounds_and_refuses_overflow(spark):
+    import pytest
+
+    raw = spark.createDataFrame(
+        [(1, 2, 3, 2.7, 1.005), (2, 2, 3, -1.0, -10.0)],
+        "id long, order_id long, product_id long, quantity double, total_price double",
+    )
+    got = [tuple(r) for r in I.conform_table(raw, "order_items").collect()]
+    assert got == [(1, 2, 3, 3, D("1.01")), (2, 2, 3, -1, D("-10.00"))]
+    bad = spark.createDataFrame([(1, "p", 100000000.0, None)], S.INCOMING_PRODUCTS)
+    with pytest.raises(Exception, match="cannot hold"):
+        I.conform_table(bad, "products").collect()
