@@ -212,17 +212,31 @@ def copurchase_components(items: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy("order_id")
             .agg(F.min("component").alias("order_component"))
         )
-        fresh = (
+        proposed = (
             edges.join(order_min, "order_id")
             .groupBy("product_id")
             .agg(F.min("order_component").alias("candidate"))
             .join(labels, "product_id")
             .select(
                 "product_id",
-                F.least("candidate", "component").alias("component"),
-                (F.col("candidate") < F.col("component")).alias("_moved"),
+                "component",
+                F.least("candidate", "component").alias("_next"),
             )
         )
+        # Pointer jumping: a product also takes its new label's own new label,
+        # so a long chain of products settles in about log(length) rounds.
+        hop = proposed.select(
+            F.col("product_id").alias("_next"), F.col("_next").alias("_hop")
+        )
+        fresh = proposed.join(hop, "_next", "left").select(
+            "product_id",
+            F.least("_next", F.coalesce("_hop", "_next")).alias("new"),
+            "component",
+        ).select(
+            "product_id",
+            F.col("new").alias("component"),
+            (F.col("new") < F.col("component")).alias("_moved"),
+        )
         fresh = _checkpoint(fresh)
         settled = fresh.where("_moved").isEmpty()
         labels = fresh.select("product_id", "component")

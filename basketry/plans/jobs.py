@@ -11,7 +11,8 @@ committed, and the job records it and carries on.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark import StorageLevel
@@ -145,7 +146,8 @@ def materialize_reports(
         return _write_all(spark, report_builders(tables), out_dir, "report", keep_going=False)
 
 
-class shared_order_totals:
+@contextmanager
+def shared_order_totals(tables: dict[str, DataFrame]) -> Iterator[DataFrame]:
     """Keep the per-order totals cached while several reports are written.
 
     Four reports start from the same aggregation of the lines; Spark's cache
@@ -153,17 +155,11 @@ class shared_order_totals:
     so the lines are aggregated once. Cached blocks lost with an executor
     are recomputed from their lineage.
     """
-
-    def __init__(self, tables: dict[str, DataFrame]):
-        self.totals = R.order_totals(tables["order_items"])
-
-    def __enter__(self):
-        self.totals.persist(StorageLevel.MEMORY_AND_DISK)
-        return self.totals
-
-    def __exit__(self, *exc):
-        self.totals.unpersist()
-        return False
+    totals = R.order_totals(tables["order_items"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield totals
+    finally:
+        totals.unpersist()
 
 
 def chart_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:

@@ -89,3 +89,11 @@ def append_table(df: DataFrame, store: str, name: str) -> None:
     conform_schema(df, declared, name).write.mode("append").parquet(
         table_path(store, name)
     )
+
+
+READ_SHOP_TABLES_SQL = """
+SELECT 'customers' AS table_name, COUNT(*) AS row_count FROM customers
+UNION ALL SELECT 'products', COUNT(*) FROM products
+UNION ALL SELECT 'shop_orders', COUNT(*) FROM shop_orders
+UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
+"""

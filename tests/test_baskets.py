@@ -139,3 +139,14 @@ def test_pairs_with_large_baskets(spark, lines):
         got = {(r[0], r[1]): r[2]
                for r in baskets.basket_pairs(big, min_orders, large_basket=4).collect()}
         assert got == expect
+
+
+def test_components_of_a_long_chain(spark):
+    # Order k holds products k and k+1: one chain of 60 products.
+    rows = []
+    for k in range(1, 60):
+        rows += [(2 * k, k, k, 1, D("1.00")), (2 * k + 1, k, k + 1, 1, D("1.00"))]
+    rows.append((500, 500, 200, 1, D("1.00")))
+    chain = spark.createDataFrame(rows, S.ORDER_ITEMS)
+    got = {r[0]: r[1] for r in baskets.copurchase_components(chain, max_rounds=20).collect()}
+    assert got == {**{p: 1 for p in range(1, 61)}, 200: 200}
