@@ -60,10 +60,29 @@ def row_numbers(
     ``order`` get consecutive numbers in either order.
     """
     tagged = df.withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1).cast("bigint"))
-    numbered = running_sum(tagged, "_all", order, "_one", out, hot_share)
+    numbered = running_sum(tagged, "_all", order, "_one", out, hot_share, whole=True)
     return numbered.drop("_all", "_one")
 
 
+def _whole_slices(df: DataFrame, order: list[str], hot_share: float) -> DataFrame:
+    """Slices of a table that is one key: bounds are scalar subqueries, no join."""
+    staged = df.withColumn("_pos", _position(df, order[0]))
+    mn = staged.select(F.min("_pos")).scalar()
+    mx = staged.select(F.max("_pos")).scalar()
+    nb = F.lit(max(1, int(round(1 / hot_share))))
+    span = mx - mn
+    bucket = F.least(F.floor((F.col("_pos") - mn) * nb / span), nb - 1)
+    is_nan = F.isnan(F.col(order[0])) if _is_fractional(df, order[0]) else F.lit(False)
+    slice_ = (
+        F.when(is_nan, nb + 1)
+        .when(F.col("_pos").isNull(), F.lit(0))
+        .when(span <= 0, F.lit(1))
+        .otherwise(bucket + 1)
+        .cast("int")
+    )
+    return staged.withColumn(SLICE, slice_).withColumn(HOT, F.lit(True)).drop("_pos")
+
+
 def key_slices(
     df: DataFrame, key: str, order: list[str], hot_share: float = DEFAULT_HOT_SHARE
 ) -> DataFrame:
@@ -73,13 +92,11 @@ def key_slices(
     per_key = staged.groupBy(key).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_mn"), F.max("_pos").alias("_mx")
     )
-    total = per_key.agg(F.sum("_c").alias("_total")).withColumn("_one", F.lit(1))
-    target = F.greatest(F.col("_total") * F.lit(hot_share), F.lit(1.0))
-    hot = (
-        per_key.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("_c") > target)
-        .select(key, "_mn", "_mx", F.ceil(F.col("_c") / target).alias("_nb"))
+    # The row total is a scalar subquery: computed once, no join in the plan.
+    total = per_key.select(F.sum("_c")).scalar()
+    target = F.greatest(total * F.lit(hot_share), F.lit(1.0))
+    hot = per_key.where(F.col("_c") > target).select(
+        key, "_mn", "_mx", F.ceil(F.col("_c") / target).alias("_nb")
     )
     # hot has at most 1 / hot_share rows: each of its keys holds that share.
     joined = staged.join(F.broadcast(hot), key, "left")
@@ -120,9 +137,14 @@ def running_sum(
     value: str,
     out: str,
     hot_share: float = DEFAULT_HOT_SHARE,
+    whole: bool = False,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the key's rows up to this one."""
-    sliced = key_slices(df, key, order, hot_share)
+    """Add ``out`` = sum of ``value`` over the key's rows up to this one.
+
+    ``whole`` says ``key`` is one constant value: the table is sliced as a
+    single hot key, with its bounds taken as scalar subqueries.
+    """
+    sliced = _whole_slices(df, order, hot_share) if whole else key_slices(df, key, order, hot_share)
     w = (
         Window.partitionBy(key, SLICE)
         .orderBy(*order)

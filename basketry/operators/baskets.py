@@ -31,12 +31,12 @@ def baskets(items: DataFrame) -> DataFrame:
     return items.select("order_id", "product_id").distinct()
 
 
-def _at_least(count_col: str, share: float, total: str) -> F.Column:
+def _at_least(count: F.Column, share: float, total: F.Column) -> F.Column:
     """count >= share * total, compared exactly as count * q >= p * total."""
     ratio = Fraction(str(share))
     wide = "decimal(38,0)"
-    lhs = F.col(count_col).cast(wide) * F.lit(ratio.denominator).cast(wide)
-    rhs = F.col(total).cast(wide) * F.lit(ratio.numerator).cast(wide)
+    lhs = count.cast(wide) * F.lit(ratio.denominator).cast(wide)
+    rhs = total.cast(wide) * F.lit(ratio.numerator).cast(wide)
     return lhs >= rhs
 
 
@@ -128,16 +128,14 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.001) -> DataFrame
     items: the product ids ascending; orders: the baskets containing them all.
     """
     b = baskets(items)
-    n = b.agg(F.countDistinct("order_id").alias("_n")).withColumn("_k", F.lit(1))
-    keep = _at_least("orders", min_support, "_n")
+    # N, the number of baskets, is a scalar subquery.
+    n = b.select(F.countDistinct("order_id")).scalar()
+    keep = _at_least(F.col("orders"), min_support, n)
 
     singles = (
         b.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("orders"))
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(n), "_k")
         .where(keep)
-        .select("product_id", "orders")
     )
     singles = _checkpoint(singles)
     result = singles.select(F.array("product_id").alias("items"), "orders")
@@ -155,14 +153,7 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.001) -> DataFrame
                 F.col("next").alias("last"),
             )
         )
-        counted = (
-            grown.groupBy("items")
-            .agg(F.count(F.lit(1)).alias("orders"))
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(n), "_k")
-            .where(keep)
-            .select("items", "orders")
-        )
+        counted = grown.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).where(keep)
         counted = _checkpoint(counted)
         if counted.isEmpty():
             break
@@ -176,7 +167,7 @@ def association_rules(
 ) -> DataFrame:
     """Rules A -> c from frequent sets S = A + {c}, with support, confidence, lift."""
     sets = frequent_itemsets(items, min_support)
-    n = baskets(items).agg(F.countDistinct("order_id").alias("_n")).withColumn("_k", F.lit(1))
+    n = baskets(items).select(F.countDistinct("order_id")).scalar()
     big = sets.where(F.size("items") >= 2)
     split = big.select(
         "items", F.col("orders").alias("orders_s"), F.explode("items").alias("consequent")
@@ -185,20 +176,15 @@ def association_rules(
     single = sets.where(F.size("items") == 1).select(
         F.col("items")[0].alias("consequent"), F.col("orders").alias("orders_c")
     )
-    rules = (
-        split.join(ante, "antecedent")
-        .join(single, "consequent")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(n), "_k")
-    )
+    rules = split.join(ante, "antecedent").join(single, "consequent")
     confidence = F.col("orders_s") / F.col("orders_a")
     return rules.select(
         "antecedent",
         "consequent",
-        (F.col("orders_s") / F.col("_n")).alias("support"),
+        (F.col("orders_s") / n).alias("support"),
         confidence.alias("confidence"),
-        (confidence / (F.col("orders_c") / F.col("_n"))).alias("lift"),
-    ).where(_at_least("orders_s", min_confidence, "orders_a"))
+        (confidence / (F.col("orders_c") / n)).alias("lift"),
+    ).where(_at_least(F.col("orders_s"), min_confidence, F.col("orders_a")))
 
 
 def copurchase_components(items: DataFrame, max_rounds: int = 100) -> DataFrame:

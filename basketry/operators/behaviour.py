@@ -135,17 +135,16 @@ def rfm_scores(
             "_bm": -F.col("monetary"),
         },
     )
-    # N is one aggregate row, joined on a constant key and broadcast.
-    n = base.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    scored = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(n), "_one")
-    return scored.select(
+    # N, the number of customers scored, is a scalar subquery.
+    n = base.select(F.count(F.lit(1))).scalar()
+    return ranked.select(
         "customer_id",
         "recency_days",
         "frequency",
         "monetary",
-        _score("_br", F.col("_n")).alias("r_score"),
-        _score("_bf", F.col("_n")).alias("f_score"),
-        _score("_bm", F.col("_n")).alias("m_score"),
+        _score("_br", n).alias("r_score"),
+        _score("_bf", n).alias("f_score"),
+        _score("_bm", n).alias("m_score"),
     )
 
 

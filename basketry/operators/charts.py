@@ -92,29 +92,24 @@ def value_histogram(values: DataFrame, value: str, bins: int = 10) -> DataFrame:
 
     Bins span min..max; the maximum falls in the last bin; all values fall in
     bin 0 when min = max. Every bin appears, empty ones with 0. The bin of a
-    value is computed exactly on decimals. The one-row min/max table is
-    joined on a constant key, which the planner broadcasts.
+    value is computed exactly on decimals. The minimum and maximum are scalar
+    subqueries, each computed once.
     """
     spark = values.sparkSession
     v = F.col(value)
-    stats = values.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).withColumn(
-        "_k", F.lit(1)
-    )
-    placed = values.select(v.alias("v"), F.lit(1).alias("_k")).join(
-        F.broadcast(stats), "_k"
-    )
-    width = F.col("hi") - F.col("lo")
-    raw = exact_floor_div((F.col("v") - F.col("lo")) * F.lit(bins), width)
+    lo_v = values.select(F.min(v)).scalar()
+    hi_v = values.select(F.max(v)).scalar()
+    width = hi_v - lo_v
+    raw = exact_floor_div((v - lo_v) * F.lit(bins), width)
     b = F.when(width == 0, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1)))
-    counts = placed.groupBy(b.cast("int").alias("bin")).agg(
+    counts = values.groupBy(b.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("customers")
     )
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"), F.lit(1).alias("_k"))
-    lo = F.col("lo").cast("double")
-    step = (F.col("hi").cast("double") - lo) / F.lit(float(bins))
+    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    lo = lo_v.cast("double")
+    step = (hi_v.cast("double") - lo) / F.lit(float(bins))
     return (
-        frame.join(F.broadcast(stats), "_k")
-        .join(counts, "bin", "left")
+        frame.join(counts, "bin", "left")
         .select(
             "bin",
             (lo + F.col("bin") * step).alias("lower"),

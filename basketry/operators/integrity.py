@@ -95,19 +95,12 @@ def assign_ids(
     m is the largest stored id (0 for an empty table). Given ids are kept
     and not checked here. The numbering runs in parallel range slices (see
     :func:`basketry.functions.sequence.row_numbers`); the one-row maximum is
-    joined on a constant key.
+    a scalar subquery.
     """
     cols = batch.columns
-    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_m")).withColumn(
-        "_k", F.lit(1)
-    )
+    top = stored.select(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
     fresh = row_numbers(batch.where(F.col(id_col).isNull()), order, "_n")
-    numbered = (
-        fresh.withColumn("_k", F.lit(1))
-        .join(F.broadcast(top), "_k")
-        .withColumn(id_col, (F.col("_m") + F.col("_n")).cast("bigint"))
-        .select(*cols)
-    )
+    numbered = fresh.withColumn(id_col, (top + F.col("_n")).cast("bigint")).select(*cols)
     return batch.where(F.col(id_col).isNotNull()).unionByName(numbered)
 
 

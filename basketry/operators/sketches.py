@@ -79,15 +79,12 @@ def heavy_hitter_products(items: DataFrame, share: float = 0.01) -> DataFrame:
 
     The product catalogue is bounded, so per-product counts after map-side
     partial aggregation are as small as any sketch and exact; the total is
-    one aggregate row joined on a constant key.
+    scalar subquery.
     """
     counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    n = items.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(n), "_k")
-        .where(F.col("lines") * F.lit(1.0) >= F.lit(share) * F.col("_n"))
-        .select("product_id", "lines")
+    n = items.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("lines") * F.lit(1.0) >= F.lit(share) * n).select(
+        "product_id", "lines"
     )
 
 
