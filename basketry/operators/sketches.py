@@ -48,12 +48,6 @@ def approx_distinct_customers_per_month(orders: DataFrame) -> DataFrame:
     )
 
 
-APPROX_DISTINCT_CUSTOMERS_PER_MONTH_SQL = """
-SELECT CAST(date_trunc('month', created_at) AS TIMESTAMP) AS month,
-       COUNT(DISTINCT customer_id) AS customers
-FROM shop_orders GROUP BY 1 ORDER BY 1 ASC NULLS LAST
-"""
-
 QUANTILES = (0.5, 0.9, 0.99)
 
 
