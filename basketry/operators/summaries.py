@@ -15,6 +15,7 @@ from basketry.functions.columns import brand_of, exact_mean, month_start
 from basketry.operators.reports import MEAN6_SQL, order_totals
 from basketry.sources.tables import shop_tables
 
+
 def _zero_money():
     return F.lit(0).cast("decimal(20,2)")
 
@@ -410,3 +411,49 @@ def repeated_order_lines_from_store(spark: SparkSession, store: str) -> DataFram
 
 def email_case_collisions_from_store(spark: SparkSession, store: str) -> DataFrame:
     return email_case_collisions(shop_tables(spark, store)["customers"])
+
+
+def product_return_rates(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Per sold product: units sold, units returned, their ratio and the refunds.
+
+    A return is a line with a negative quantity (and, as stored, a negative
+    total). return_rate is units returned over units sold, null when nothing
+    was sold; refunded is the magnitude of the negative line totals.
+    """
+    q = F.col("quantity")
+    per_product = items.groupBy("product_id").agg(
+        F.sum(F.when(q > 0, q).otherwise(0)).cast("bigint").alias("units_sold"),
+        F.sum(F.when(q < 0, -q).otherwise(0)).cast("bigint").alias("units_returned"),
+        F.sum(F.when(F.col("total_price") < 0, -F.col("total_price")).otherwise(0))
+        .cast("decimal(20,2)")
+        .alias("refunded"),
+    )
+    rate = F.when(
+        F.col("units_sold") > 0,
+        F.round(F.col("units_returned") / F.col("units_sold"), 6),
+    )
+    return (
+        per_product.join(products.select(F.col("id").alias("product_id"), "name"), "product_id")
+        .select(
+            "product_id", "name", "units_sold", "units_returned", rate.alias("return_rate"),
+            "refunded",
+        )
+    )
+
+
+PRODUCT_RETURN_RATES_SQL = """
+SELECT oi.product_id, p.name,
+       CAST(SUM(CASE WHEN quantity > 0 THEN quantity ELSE 0 END) AS BIGINT) AS units_sold,
+       CAST(SUM(CASE WHEN quantity < 0 THEN -quantity ELSE 0 END) AS BIGINT) AS units_returned,
+       CASE WHEN SUM(CASE WHEN quantity > 0 THEN quantity ELSE 0 END) > 0
+            THEN round(SUM(CASE WHEN quantity < 0 THEN -quantity ELSE 0 END)
+                       / SUM(CASE WHEN quantity > 0 THEN quantity ELSE 0 END), 6) END AS return_rate,
+       CAST(SUM(CASE WHEN total_price < 0 THEN -total_price ELSE 0 END) AS DECIMAL(20,2)) AS refunded
+FROM order_items oi JOIN products p ON p.id = oi.product_id
+GROUP BY oi.product_id, p.name
+"""
+
+
+def product_return_rates_from_store(spark: SparkSession, store: str) -> DataFrame:
+    t = shop_tables(spark, store)
+    return product_return_rates(t["products"], t["order_items"])
