@@ -6,6 +6,8 @@ code generation and never move rows into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -117,3 +119,13 @@ def exact_floor_div(x: Column, d: Column) -> Column:
     q = F.floor(x / d)
     q = F.when(q * d > x, q - 1).otherwise(q)
     return F.when((q + 1) * d <= x, q + 1).otherwise(q)
+
+
+def ntz(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, with no time zone applied.
+
+    ``lit(datetime)`` makes a zoned TIMESTAMP from the Python process's zone,
+    and casting that to TIMESTAMP_NTZ uses the session's zone; going through
+    the text keeps the wall clock whatever either zone is.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

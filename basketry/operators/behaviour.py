@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import month_start, months_between_starts
+from basketry.functions.columns import month_start, months_between_starts, ntz
 from basketry.functions.sequence import previous_value, running_sum
 from basketry.operators.reports import order_totals
 from basketry.session import materialize
@@ -115,7 +115,7 @@ def rfm_scores(
         .select(
             "customer_id",
             F.floor(
-                micros_between(F.col("latest"), F.lit(as_of).cast("timestamp_ntz"))
+                micros_between(F.col("latest"), ntz(as_of))
                 / F.lit(MICROS_PER_DAY)
             )
             .cast("bigint")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.functions.columns import conform_money
+from basketry.functions.columns import conform_money, ntz
 from basketry.schema import schema_of
 from basketry.functions.sequence import row_numbers
 from basketry.sources.tables import incoming_tables, shop_tables
@@ -84,7 +84,7 @@ def stamp_missing_created_at(batch: DataFrame, now: dt.datetime | None = None) -
     if "created_at" in batch.columns:
         return batch
     stamp = now if now is not None else dt.datetime.now()
-    return batch.withColumn("created_at", F.lit(stamp).cast("timestamp_ntz"))
+    return batch.withColumn("created_at", ntz(stamp))
 
 
 def assign_ids(

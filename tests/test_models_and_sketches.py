@@ -7,7 +7,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from basketry import schema as S
-from basketry.functions.columns import month_start
+from basketry.functions.columns import month_start, ntz
 from basketry.operators import generate as G
 from basketry.operators import integrity as I
 from basketry.operators import models as M
@@ -47,11 +47,11 @@ def test_recommendations_beat_chance_on_held_out_orders(spark, sf001):
     t = shop_tables(spark, sf001)
     orders, items = t["shop_orders"], t["order_items"]
     cut = dt.datetime(2025, 7, 1)
-    past = orders.where(F.col("created_at") < F.lit(cut))
+    past = orders.where(F.col("created_at") < ntz(cut))
     recs = M.product_recommendations(past, items.join(
         past.select(F.col("id").alias("order_id")), "order_id", "left_semi"), k=10)
     future = (
-        items.join(orders.where(F.col("created_at") >= F.lit(cut))
+        items.join(orders.where(F.col("created_at") >= ntz(cut))
                    .select(F.col("id").alias("order_id"), "customer_id"), "order_id")
         .select("customer_id", "product_id").distinct()
     )
