@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.session import materialize
+
 SLICE = "_slice"
 HOT = "_hot"
 DEFAULT_HOT_SHARE = 0.001
@@ -66,7 +68,7 @@ def row_numbers(
 
 def _whole_slices(df: DataFrame, order: list[str], hot_share: float) -> DataFrame:
     """Slices of a table that is one key: bounds are scalar subqueries, no join."""
-    staged = df.withColumn("_pos", _position(df, order[0]))
+    staged = materialize(df.withColumn("_pos", _position(df, order[0])))
     mn = staged.select(F.min("_pos")).scalar()
     mx = staged.select(F.max("_pos")).scalar()
     nb = F.lit(max(1, int(round(1 / hot_share))))
@@ -88,7 +90,9 @@ def key_slices(
 ) -> DataFrame:
     """Tag each row with a slice: 0 for ordinary keys, a range bucket for hot ones."""
     pos = _position(df, order[0])
-    staged = df.withColumn("_pos", pos)
+    # The input feeds several branches (per-key bounds, the slicing itself,
+    # the slice summaries); it is written once so that none recomputes it.
+    staged = materialize(df.withColumn("_pos", pos))
     per_key = staged.groupBy(key).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_mn"), F.max("_pos").alias("_mx")
     )

@@ -81,8 +81,10 @@ def rows_strictly_before(df: DataFrame, measures: dict[str, Column]) -> DataFram
         part = df.select(F.lit(name).alias("_m"), col.cast(value_type).alias("_v"))
         stacked = part if stacked is None else stacked.unionByName(part)
     counts = materialize(stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_cnt")))
-    cum = running_sum(counts, "_m", ["_v"], "_cnt", "_upto").withColumn(
-        "_before", F.col("_upto") - F.col("_cnt")
+    cum = materialize(
+        running_sum(counts, "_m", ["_v"], "_cnt", "_upto").withColumn(
+            "_before", F.col("_upto") - F.col("_cnt")
+        )
     )
     out = df
     for name, col in measures.items():
