@@ -57,23 +57,33 @@ def _named(agg: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _top(df: DataFrame, k: int | None) -> DataFrame:
+    """The first k rows of a sorted DataFrame; all of them when k is None.
+
+    A limit stays next to its sort so that Spark plans a per-partition
+    top-k (TakeOrderedAndProject) instead of a full sort; an unbounded
+    ranking is a plain distributed sort, not a huge limit.
+    """
+    return df if k is None else df.limit(k)
+
+
 def top_customers(
-    customers: DataFrame, orders: DataFrame, items: DataFrame, k: int = 10
+    customers: DataFrame, orders: DataFrame, items: DataFrame, k: int | None = 10
 ) -> DataFrame:
     """The k customers with the largest spend over all their order lines.
 
     Ties go to the smaller id. Customers without lines are absent.
     """
     spend = customer_spend(orders, items)
-    return (
+    return _top(
         _named(spend, customers)
         .select(
             F.col("customer_id").alias("id"),
             "name",
             F.col("spend").cast("decimal(20,2)").alias("total_amount_spend"),
         )
-        .orderBy(F.desc("total_amount_spend"), F.asc("id"))
-        .limit(k)
+        .orderBy(F.desc("total_amount_spend"), F.asc("id")),
+        k,
     )
 
 
@@ -95,10 +105,10 @@ def product_revenue(items: DataFrame) -> DataFrame:
     )
 
 
-def top_products(products: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+def top_products(products: DataFrame, items: DataFrame, k: int | None = 10) -> DataFrame:
     """The k products with the most stored line revenue, with current price."""
     rev = product_revenue(items)
-    return (
+    return _top(
         rev.join(products.select(F.col("id").alias("product_id"), "name", "price"), "product_id")
         .select(
             F.col("product_id").alias("id"),
@@ -106,8 +116,8 @@ def top_products(products: DataFrame, items: DataFrame, k: int = 10) -> DataFram
             "price",
             F.col("revenue").cast("decimal(20,2)").alias("total_revenue"),
         )
-        .orderBy(F.desc("total_revenue"), F.asc("id"))
-        .limit(k)
+        .orderBy(F.desc("total_revenue"), F.asc("id")),
+        k,
     )
 
 
