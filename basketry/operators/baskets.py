@@ -75,7 +75,8 @@ def basket_pairs(items: DataFrame, min_orders: int = 2, large_basket: int = 100)
     frequent = _frequent_singletons(b, F.col("orders") >= min_orders).select("product_id")
     fb = b.join(frequent, "product_id", "left_semi")
     sizes = fb.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    sized = fb.join(sizes, "order_id")
+    # Every branch below reads the sized baskets: write them once.
+    sized = _checkpoint(fb.join(sizes, "order_id"))
     small = sized.where(F.col("_size") <= large_basket).select("order_id", "product_id")
     large = sized.where(F.col("_size") > large_basket).select("order_id", "product_id")
     small_counts = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import chart_label, exact_floor_div
 from basketry.operators import reports as R
+from basketry.session import materialize
 from basketry.sources.tables import shop_tables
 
 
@@ -92,20 +93,34 @@ def value_histogram(values: DataFrame, value: str, bins: int = 10) -> DataFrame:
 
     Bins span min..max; the maximum falls in the last bin; all values fall in
     bin 0 when min = max. Every bin appears, empty ones with 0. The bin of a
-    value is computed exactly on decimals. The minimum and maximum are scalar
-    subqueries, each computed once.
+    value is computed exactly on decimals.
+
+    The values are written once to the checkpoint folder; one aggregate over
+    that copy returns the minimum and maximum (two numbers reach the driver),
+    and the binning pass reads the copy again with both as constants. The
+    plan that produced the values therefore runs once, however often the
+    bin expression refers to the bounds.
     """
     spark = values.sparkSession
     v = F.col(value)
-    lo_v = values.select(F.min(v)).scalar()
-    hi_v = values.select(F.max(v)).scalar()
+    kept = materialize(values.select(v))
+    bounds = kept.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    if bounds["lo"] is None:
+        # No values: every bin is empty and has no bounds.
+        none = F.lit(None).cast("double")
+        return frame.select(
+            "bin", none.alias("lower"), none.alias("upper"), F.lit(0).cast("bigint").alias("customers")
+        ).orderBy("bin")
+    dtype = kept.schema[value].dataType
+    lo_v = F.lit(bounds["lo"]).cast(dtype)
+    hi_v = F.lit(bounds["hi"]).cast(dtype)
     width = hi_v - lo_v
     raw = exact_floor_div((v - lo_v) * F.lit(bins), width)
-    b = F.when(width == 0, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1)))
-    counts = values.groupBy(b.cast("int").alias("bin")).agg(
+    b = F.lit(0) if bounds["lo"] == bounds["hi"] else F.least(raw, F.lit(bins - 1))
+    counts = kept.groupBy(b.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("customers")
     )
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     lo = lo_v.cast("double")
     step = (hi_v.cast("double") - lo) / F.lit(float(bins))
     return (

@@ -11,7 +11,7 @@ committed, and the job records it and carries on.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from importlib import resources
 
@@ -34,7 +34,7 @@ SQL_VIEW_NAMES = {
 STATUS_SCHEMA = "report string, status string, row_count bigint, error string"
 
 
-def register_shop_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+def register_shop_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
     for name, view in SQL_VIEW_NAMES.items():
         tables[name].createOrReplaceTempView(view)
 
@@ -45,7 +45,7 @@ def read_sql_file(path: str) -> str:
     return text[:-1].rstrip() if text.endswith(";") else text
 
 
-def run_sql_report(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> DataFrame:
+def run_sql_report(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Run one SQL report file against the shop tables; return its result."""
     register_shop_views(spark, tables)
     return spark.sql(read_sql_file(path))
@@ -74,7 +74,7 @@ def _first_line(err: Exception) -> str:
 
 
 def run_report_folder(
-    spark: SparkSession, tables: dict[str, DataFrame], folder: str, out_dir: str
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, out_dir: str
 ) -> DataFrame:
     """Run every ``*.sql`` file directly in ``folder``, in name order.
 
@@ -116,7 +116,7 @@ def _write_all(
     return spark.createDataFrame(rows, f"{label} string, row_count bigint")
 
 
-def report_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+def report_builders(tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     cu, pr, orr, it = (tables[t] for t in ("customers", "products", "shop_orders", "order_items"))
     return {
         "top_customers": lambda: R.top_customers(cu, orr, it),
@@ -135,7 +135,7 @@ def report_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], Data
 
 
 def materialize_reports(
-    spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
+    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str
 ) -> DataFrame:
     """Compute the eight reports over one reading of the tables and write each.
 
@@ -147,7 +147,7 @@ def materialize_reports(
 
 
 @contextmanager
-def shared_order_totals(tables: dict[str, DataFrame]) -> Iterator[DataFrame]:
+def shared_order_totals(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
     """Keep the per-order totals cached while several reports are written.
 
     Four reports start from the same aggregation of the lines; Spark's cache
@@ -162,7 +162,7 @@ def shared_order_totals(tables: dict[str, DataFrame]) -> Iterator[DataFrame]:
         totals.unpersist()
 
 
-def chart_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+def chart_builders(tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     cu, pr, orr, it = (tables[t] for t in ("customers", "products", "shop_orders", "order_items"))
     return {
         "customer_spend_labels": lambda: C.customer_spend_labels(cu, orr, it),
@@ -176,7 +176,7 @@ def chart_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataF
     }
 
 
-def report_chart_data(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def report_chart_data(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Build and write every chart dataset; a failed one gets a null row_count."""
     with shared_order_totals(tables):
         return _write_all(spark, chart_builders(tables), out_dir, "dataset", keep_going=True)

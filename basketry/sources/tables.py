@@ -11,6 +11,8 @@ the Parquet scan, because the check only looks at the file footer schema.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,22 +51,46 @@ def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return conform_schema(df, S.schema_of(name), name)
 
 
-def shop_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
-    """The four stored tables, each checked against its declared schema.
+class TableSet(Mapping):
+    """Named tables of one store, each read and checked on first use.
 
-    Each DataFrame lists its files once, here; every job built from the
-    returned dict therefore reads one consistent set of files even if a
-    loader appends to the store meanwhile.
+    A job touches only the tables it names: the others are never listed or
+    opened, which matters when a table is thousands of files. Each table is
+    read once and kept, so every plan built from one TableSet reads one
+    consistent set of files even if a loader appends to the store meanwhile.
     """
-    return {name: read_table(spark, store, name) for name in S.STORED}
+
+    def __init__(self, spark: SparkSession, store: str, names: tuple[str, ...]):
+        self._spark = spark
+        self._store = store
+        self._names = tuple(names)
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self._spark, self._store, name)
+        return self._read[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def shop_tables(spark: SparkSession, store: str) -> TableSet:
+    """The four stored tables, each checked against its declared schema."""
+    return TableSet(spark, store, tuple(S.STORED))
 
 
-def incoming_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+def incoming_tables(spark: SparkSession, store: str) -> TableSet:
     """The four raw batches waiting to be loaded."""
-    return {name: read_table(spark, store, name) for name in S.INCOMING}
+    return TableSet(spark, store, tuple(S.INCOMING))
 
 
-def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: table_name, row_count (every row, none dropped)."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(

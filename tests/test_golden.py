@@ -147,6 +147,29 @@ def test_histogram_keeps_empty_bins(shop):
     assert h[0][3] == 1 and h[9][3] == 2
 
 
+def test_histogram_of_equal_values_uses_bin_zero(spark):
+    values = spark.createDataFrame(
+        [(D("7.500000"),), (D("7.500000"),), (D("7.500000"),)], "v decimal(24,6)"
+    )
+    h = rows(charts.value_histogram(values, "v"))
+    assert [r[0] for r in h] == list(range(10))
+    assert h[0][3] == 3 and sum(r[3] for r in h) == 3
+    assert h[0][1] == h[9][2] == 7.5
+
+
+def test_histogram_of_no_values_has_empty_bins(spark):
+    values = spark.createDataFrame([], "v decimal(24,6)")
+    h = rows(charts.value_histogram(values, "v"))
+    assert [(r[0], r[1], r[2], r[3]) for r in h] == [(b, None, None, 0) for b in range(10)]
+
+
+def test_histogram_bins_exactly_at_edges(spark):
+    # 0, 1, ..., 10 over ten bins: each edge value opens its bin, 10 joins bin 9.
+    values = spark.createDataFrame([(D(n),) for n in range(11)], "v decimal(24,6)")
+    h = rows(charts.value_histogram(values, "v"))
+    assert [r[3] for r in h] == [1] * 9 + [2]
+
+
 def test_empty_input_keeps_schema(shop, spark):
     c, p, o, i = shop
     empty = i.limit(0)
