@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,6 +58,15 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a small intermediate feeds many branches of a plan: each
     branch then reads the copy instead of re-planning and recomputing its
     whole history, and a lost executor costs a re-read, not a recompute.
+
+    The rows are cached (memory, spilling to disk) while the copy is
+    written: a reliable checkpoint otherwise computes its input twice, once
+    for the job and once more for the files. The cache is dropped as soon as
+    the copy exists.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
