@@ -84,6 +84,11 @@ def basket_pairs(items: DataFrame, min_orders: int = 2, large_basket: int = 100)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("_small"))
     )
+    if large.isEmpty():
+        # No large basket: every pair and its count comes from the small ones.
+        return small_counts.where(F.col("_small") >= min_orders).select(
+            "product_a", "product_b", F.col("_small").cast("bigint").alias("orders")
+        )
     shared = (
         large.select(F.col("order_id").alias("_l1"), "product_id")
         .join(large.select(F.col("order_id").alias("_l2"), "product_id"), "product_id")
