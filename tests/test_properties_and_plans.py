@@ -66,6 +66,29 @@ def test_plans(spark, sf001):
     assert "ReadSchema: struct<order_id:bigint,total_price:decimal(10,2)>" in plan
 
 
+def test_shared_inputs_are_planned_once(spark, sf001):
+    """Inputs read by many branches are written once, not re-planned per branch.
+
+    A plan that re-derives a shared input in every branch (or in every
+    reference to a scalar bound) scans the line table dozens of times.
+    """
+    from basketry.operators import baskets as B
+    from basketry.operators import charts as C
+
+    c, p, o, i = _tables(spark, sf001)
+    for df in (C.order_value_histogram(c, o, i), B.basket_pairs(i)):
+        plan = _plan(df)
+        assert plan.count("Scan parquet") <= 3, plan
+
+
+def test_tables_are_read_on_first_use(spark, sf001):
+    t = shop_tables(spark, sf001)
+    assert list(t) == ["customers", "products", "shop_orders", "order_items"]
+    first = t["order_items"]
+    assert t["order_items"] is first
+    assert set(t._read) == {"order_items"}
+
+
 def test_orphan_lines_are_found(spark):
     import datetime as dt
     from decimal import Decimal as D
