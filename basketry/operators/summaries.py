@@ -168,13 +168,16 @@ def top_products_per_month(orders: DataFrame, items: DataFrame, k: int = 3) -> D
     months = orders.where(F.col("created_at").isNotNull()).select(
         F.col("id").alias("order_id"), month_start("created_at").alias("month")
     )
-    per_order_product = items.groupBy("order_id", "product_id").agg(
-        F.sum("total_price").alias("revenue")
-    )
+    # Lines meet their order's month directly: an order rarely repeats a
+    # product, so summing per (order, product) first would shuffle the lines
+    # twice for almost no reduction. The (month, product) sum is combined
+    # map-side, and the rank limit below runs partially before its shuffle,
+    # so a busy month reaches its task as k rows per map task.
     per_month = (
-        per_order_product.join(months, "order_id")
+        items.select("order_id", "product_id", "total_price")
+        .join(months, "order_id")
         .groupBy("month", "product_id")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("total_price").alias("revenue"))
     )
     w = Window.partitionBy("month").orderBy(F.desc("revenue"), F.asc("product_id"))
     return (
