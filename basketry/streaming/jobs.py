@@ -21,7 +21,7 @@ from basketry import schema as S
 from basketry.functions.columns import conform_money, month_start
 from basketry.operators.integrity import known_ids
 from basketry.operators.reports import order_totals
-from basketry.streaming.deltas import read_deltas, write_epoch
+from basketry.streaming.deltas import read_current, read_deltas, write_epoch
 
 
 def read_stream(
@@ -79,7 +79,7 @@ def start_orders_per_month(
 
 
 def orders_per_month_result(spark: SparkSession, target: str) -> DataFrame:
-    deltas = read_deltas(spark, target, MONTH_DELTA)
+    deltas = read_current(spark, target, MONTH_DELTA)
     return (
         deltas.groupBy("month")
         .agg(F.sum("total_orders").cast("bigint").alias("total_orders"))
@@ -111,7 +111,7 @@ def start_order_totals(
 
 
 def order_totals_result(spark: SparkSession, target: str) -> DataFrame:
-    deltas = read_deltas(spark, target, TOTAL_DELTA)
+    deltas = read_current(spark, target, TOTAL_DELTA)
     return deltas.groupBy("order_id").agg(
         F.sum("order_total").cast("decimal(20,2)").alias("order_total")
     )
@@ -144,7 +144,7 @@ def start_product_revenue(
 def top_products_result(
     spark: SparkSession, target: str, products: DataFrame, k: int = 10
 ) -> DataFrame:
-    revenue = read_deltas(spark, target, REVENUE_DELTA).groupBy("product_id").agg(
+    revenue = read_current(spark, target, REVENUE_DELTA).groupBy("product_id").agg(
         F.sum("revenue").alias("revenue")
     )
     return (
@@ -196,7 +196,7 @@ def start_customer_spend(
 
 
 def customer_spend_result(spark: SparkSession, target: str) -> DataFrame:
-    deltas = read_deltas(spark, target, SPEND_DELTA)
+    deltas = read_current(spark, target, SPEND_DELTA)
     return deltas.groupBy("customer_id").agg(
         F.sum("total_spend").cast("decimal(20,2)").alias("total_spend")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketry import schema as S
 from basketry.operators import reports
 from basketry.streaming import jobs as stream
-from basketry.streaming.deltas import write_epoch
+from basketry.streaming.deltas import compact, latest_snapshot, write_epoch
 
 
 @pytest.fixture()
@@ -38,6 +38,33 @@ def test_order_totals_survive_a_restart(spark, dirs):
     assert sorted(tuple(r) for r in got_again.collect()) == rows
 
 
+def test_compacted_totals_equal_the_uncompacted_ones(spark, dirs):
+    landing, checkpoint, target = dirs
+    waves = [_lines(spark, 0, 120), _lines(spark, 120, 90), _lines(spark, 210, 60)]
+    keys = ["order_id"]
+    assert compact(spark, target, stream.TOTAL_DELTA, keys) is None
+    seen = None
+    snapshots = []
+    for wave in waves:
+        wave.repartition(3).write.mode("append").parquet(landing)
+        stream.run_order_totals(spark, landing, checkpoint, target, files_per_batch=1)
+        seen = wave if seen is None else seen.unionByName(wave)
+        want = sorted(tuple(r) for r in reports.order_totals(seen).collect())
+        before = sorted(tuple(r) for r in stream.order_totals_result(spark, target).collect())
+        snapshots.append(compact(spark, target, stream.TOTAL_DELTA, keys))
+        after = sorted(tuple(r) for r in stream.order_totals_result(spark, target).collect())
+        assert before == after == want
+    # Each wave adds three epochs, and each compaction reaches the newest.
+    assert snapshots == [2, 5, 8]
+    assert latest_snapshot(spark, target) == 8
+    # Nothing new: no second snapshot of the same epochs.
+    assert compact(spark, target, stream.TOTAL_DELTA, keys) == 8
+    # Too few new epochs: left for a later compaction.
+    _lines(spark, 270, 10).repartition(1).write.mode("append").parquet(landing)
+    stream.run_order_totals(spark, landing, checkpoint, target, files_per_batch=1)
+    assert compact(spark, target, stream.TOTAL_DELTA, keys, min_epochs=5) == 8
+
+
 def test_replayed_epoch_is_not_written_twice(spark, dirs):
     _, _, target = dirs
     delta = reports.order_totals(_lines(spark, 0, 20))
