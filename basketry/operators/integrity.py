@@ -238,11 +238,19 @@ def present_keys(stored_keys: DataFrame, batch: DataFrame, col: str) -> DataFram
     """The distinct values of ``batch.col`` that occur in ``stored_keys.col``.
 
     The stored side is filtered by the batch's keys (a semi join whose build
-    side is the batch), so a large stored table is scanned but not shuffled
-    when the batch is small, and what comes out is at most the batch's keys.
+    side is the batch), so a large stored table is not shuffled when the
+    batch is small, and what comes out is at most the batch's keys. Before
+    that, the stored keys are cut to the batch's smallest..largest key: that
+    range reaches the Parquet scan as a pushed filter, so row groups whose
+    statistics lie outside it are skipped (a batch of new orders refers to
+    recent ids, and the stored table is not read in full).
     """
     wanted = batch.where(F.col(col).isNotNull()).select(col).distinct()
-    return stored_keys.select(col).join(wanted, col, "left_semi").distinct()
+    lo, hi = batch.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return wanted
+    stored = stored_keys.select(col).where(F.col(col).between(F.lit(lo), F.lit(hi)))
+    return stored.join(wanted, col, "left_semi").distinct()
 
 
 def batch_orphans(batch: DataFrame, fk: str, parent_keys: DataFrame) -> DataFrame:

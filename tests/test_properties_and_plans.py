@@ -107,3 +107,20 @@ def test_orphan_lines_are_found(spark):
     got = sorted((r["id"], r["missing"]) for r in
                  I.orphan_incoming_order_items(products, orders, empty_p, empty_o, batch).collect())
     assert got == [(10, "order"), (11, "product"), (12, "order"), (12, "product")]
+
+
+def test_batch_key_checks_prune_the_stored_scan(spark, sf001):
+    """Stored keys outside the batch's key range never leave the Parquet scan."""
+    from basketry import schema as S
+    from basketry.operators import integrity as I
+
+    orders = shop_tables(spark, sf001)["shop_orders"]
+    batch = spark.createDataFrame([(7, 1, None), (9, 2, None), (None, 3, None)], S.SHOP_ORDERS)
+    found = I.present_keys(orders.select("id"), batch, "id")
+    assert sorted(r[0] for r in found.collect()) == [
+        r[0] for r in orders.where(F.col("id").isin(7, 9)).select("id").orderBy("id").collect()
+    ]
+    stored_scan = [line for line in _plan(found).split("\n") if "shop_orders" in line]
+    assert any("(id#" in line and ">= 7" in line and "<= 9" in line for line in stored_scan)
+    none = spark.createDataFrame([(None, 3, None)], S.SHOP_ORDERS)
+    assert I.present_keys(orders.select("id"), none, "id").count() == 0
