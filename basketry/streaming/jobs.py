@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry import schema as S
 from basketry.functions.columns import conform_money, month_start
-from basketry.operators.integrity import known_ids
+from basketry.operators.integrity import known_ids, present_keys
 from basketry.operators.reports import order_totals
 from basketry.streaming.deltas import read_current, read_deltas, write_epoch
 
@@ -229,12 +229,18 @@ def classify_lines(
         F.col("order_id").isNull() | F.col("product_id").isNull()
         | F.col("quantity").isNull() | F.col("total_price").isNull()
     )
+    # Each known-id set is first cut to the keys this batch uses (at most the
+    # batch's size), so the stored ids are filtered where they are read and
+    # never shuffled or broadcast whole.
+    orders_seen = present_keys(order_ids.select(F.col("id").alias("order_id")), batch, "order_id")
+    products_seen = present_keys(
+        product_ids.select(F.col("id").alias("product_id")), batch, "product_id"
+    )
+    ids_seen = present_keys(taken_ids.select("id"), batch, "id")
     marked = (
-        batch.join(order_ids.select(F.col("id").alias("order_id"), F.lit(True).alias("_o")),
-                   "order_id", "left")
-        .join(product_ids.select(F.col("id").alias("product_id"), F.lit(True).alias("_p")),
-              "product_id", "left")
-        .join(taken_ids.select("id", F.lit(True).alias("_t")), "id", "left")
+        batch.join(orders_seen.withColumn("_o", F.lit(True)), "order_id", "left")
+        .join(products_seen.withColumn("_p", F.lit(True)), "product_id", "left")
+        .join(ids_seen.withColumn("_t", F.lit(True)), "id", "left")
     )
     first = (
         F.when(missing, "missing_value")
