@@ -96,3 +96,40 @@ def test_rerun_finishes_a_partial_load(spark, store):
     assert out == {"customers": 4, "products": 2, "shop_orders": 3, "order_items": 3}
     emails = sorted((r["id"], r["email"]) for r in read_table(spark, store, "customers").collect())
     assert emails[2:] == [(3, "ADA@example.com"), (4, "cy@example.com")]
+
+
+def test_valid_incoming_lines_keep_only_storable_rows(spark):
+    from decimal import Decimal as Dec
+
+    from basketry import schema as S
+    from basketry.plans.merge import valid_incoming_lines
+
+    products = spark.createDataFrame([(1, "Acme  Mouse", Dec("1.00"), None)], S.PRODUCTS)
+    orders = spark.createDataFrame([(1, 1, None)], S.SHOP_ORDERS)
+    items = spark.createDataFrame([(5, 1, 1, 1, Dec("1.00"))], S.ORDER_ITEMS)
+    new_products = spark.createDataFrame([(2, "Zen  SSD", 3.0, None)], S.INCOMING_PRODUCTS)
+    new_orders = spark.createDataFrame([(2, 1, None)], S.INCOMING_ORDERS)
+    batch = spark.createDataFrame(
+        [
+            (10, 1, 1, 1, 2.005),      # valid, rounds to 2.01
+            (11, 2, 2, 2, 6.0),        # valid through the incoming order and product
+            (12, 2, 1, 1, 1.0),        # exact repeat below: kept once
+            (12, 2, 1, 1, 1.0),
+            (13, 1, 1, 1, 1.0),        # two different rows share id 13: both dropped
+            (13, 1, 1, 2, 2.0),
+            (14, 9, 1, 1, 1.0),        # unknown order
+            (15, 1, 9, 1, 1.0),        # unknown product
+            (5, 1, 1, 1, 1.0),         # id already stored
+            (16, None, 1, 1, 1.0),     # missing order
+            (17, 1, 1, 1, 1e12),       # total does not fit DECIMAL(10,2)
+        ],
+        S.INCOMING_ORDER_ITEMS,
+    )
+    got = sorted(tuple(r) for r in valid_incoming_lines(
+        products, orders, items, new_products, new_orders, batch
+    ).collect())
+    assert got == [
+        (10, 1, 1, 1, Dec("2.01")),
+        (11, 2, 2, 2, Dec("6.00")),
+        (12, 2, 1, 1, Dec("1.00")),
+    ]
