@@ -31,6 +31,11 @@ def baskets(items: DataFrame) -> DataFrame:
     return items.select("order_id", "product_id").distinct()
 
 
+def basket_count(items: DataFrame) -> int:
+    """The number of baskets (orders with at least one line)."""
+    return items.agg(F.countDistinct("order_id")).first()[0]
+
+
 def _at_least(count: F.Column, share: float, total: F.Column) -> F.Column:
     """count >= share * total, compared exactly as count * q >= p * total."""
     ratio = Fraction(str(share))
@@ -134,9 +139,10 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.001) -> DataFrame
     items: the product ids ascending; orders: the baskets containing them all.
     """
     b = baskets(items)
-    # N, the number of baskets, is a scalar subquery.
-    n = b.select(F.countDistinct("order_id")).scalar()
-    keep = _at_least(F.col("orders"), min_support, n)
+    # N, the number of baskets: one number, computed once and used as a
+    # constant by every level's support test.
+    n = basket_count(items)
+    keep = _at_least(F.col("orders"), min_support, F.lit(n))
 
     singles = (
         b.groupBy("product_id")
@@ -146,7 +152,8 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.001) -> DataFrame
     singles = _checkpoint(singles)
     result = singles.select(F.array("product_id").alias("items"), "orders")
     # Occurrences of frequent sets: (order_id, items, last) with last = max item.
-    fb = b.join(singles.select("product_id"), "product_id", "left_semi")
+    # Every level extends them from the baskets of frequent products: written once.
+    fb = _checkpoint(b.join(singles.select("product_id"), "product_id", "left_semi"))
     occ = fb.select("order_id", F.array("product_id").alias("items"),
                     F.col("product_id").alias("last"))
     while True:
@@ -173,7 +180,7 @@ def association_rules(
 ) -> DataFrame:
     """Rules A -> c from frequent sets S = A + {c}, with support, confidence, lift."""
     sets = frequent_itemsets(items, min_support)
-    n = baskets(items).select(F.countDistinct("order_id")).scalar()
+    n = F.lit(basket_count(items))
     big = sets.where(F.size("items") >= 2)
     split = big.select(
         "items", F.col("orders").alias("orders_s"), F.explode("items").alias("consequent")
