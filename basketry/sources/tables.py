@@ -55,9 +55,12 @@ class TableSet(Mapping):
     """Named tables of one store, each read and checked on first use.
 
     A job touches only the tables it names: the others are never listed or
-    opened, which matters when a table is thousands of files. Each table is
-    read once and kept, so every plan built from one TableSet reads one
-    consistent set of files even if a loader appends to the store meanwhile.
+    opened, which matters when a table is thousands of files. Each table's
+    files are listed once, on first use, and kept: every plan built from one
+    TableSet sees the same files of that table even if a loader appends to
+    the store meanwhile. Loads append parents before children, so a job that
+    must see no child without its parent while loads run takes its tables
+    children first (lines, then orders, then customers and products).
     """
 
     def __init__(self, spark: SparkSession, store: str, names: tuple[str, ...]):
