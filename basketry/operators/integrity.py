@@ -539,4 +539,9 @@ def orphan_incoming_order_items_from_store(spark: SparkSession, store: str) -> D
 
 def stored_integrity_audit_from_store(spark: SparkSession, store: str) -> DataFrame:
     t = shop_tables(spark, store)
-    return stored_integrity_audit(t["customers"], t["products"], t["shop_orders"], t["order_items"])
+    # Children are listed before their parents: a load running meanwhile
+    # appends parents first, so no reference check sees a child too new for
+    # the parents it was compared with.
+    items = t["order_items"]
+    orders = t["shop_orders"]
+    return stored_integrity_audit(t["customers"], t["products"], orders, items)
