@@ -65,6 +65,27 @@ def test_compacted_totals_equal_the_uncompacted_ones(spark, dirs):
     assert compact(spark, target, stream.TOTAL_DELTA, keys, min_epochs=5) == 8
 
 
+def test_unrecorded_snapshot_is_never_read(spark, dirs):
+    """A compaction that stopped before its record leaves files nobody reads."""
+    _, _, target = dirs
+    lines = _lines(spark, 0, 40)
+    write_epoch(reports.order_totals(lines), target, 0)
+    # Made-up leftovers of a stopped compaction: a snapshot with no record.
+    stray = spark.createDataFrame([(1, D("999.00"))], stream.TOTAL_DELTA)
+    stray.write.parquet(f"{target}/_snapshots/upto=0")
+    want = sorted(tuple(r) for r in reports.order_totals(lines).collect())
+    assert latest_snapshot(spark, target) is None
+    assert sorted(tuple(r) for r in stream.order_totals_result(spark, target).collect()) == want
+    # Compacting to the same epoch refuses to reuse the stray folder.
+    assert compact(spark, target, stream.TOTAL_DELTA, ["order_id"]) is None
+    write_epoch(reports.order_totals(_lines(spark, 40, 10)), target, 1)
+    assert compact(spark, target, stream.TOTAL_DELTA, ["order_id"]) == 1
+    both = reports.order_totals(lines.unionByName(_lines(spark, 40, 10)))
+    assert sorted(tuple(r) for r in stream.order_totals_result(spark, target).collect()) == sorted(
+        tuple(r) for r in both.collect()
+    )
+
+
 def test_replayed_epoch_is_not_written_twice(spark, dirs):
     _, _, target = dirs
     delta = reports.order_totals(_lines(spark, 0, 20))
