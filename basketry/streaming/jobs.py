@@ -6,7 +6,9 @@ checkpoint folder, so a stopped job restarts where it left off, and writes
 through :mod:`basketry.streaming.deltas`, so a replayed micro-batch never
 writes twice. ``run_*`` helpers process everything available now and stop
 (``Trigger.AvailableNow``), which is how a scheduled job drains a landing
-folder; ``start_*`` returns the running query for continuous use.
+folder, and with ``compact_after`` fold the per-batch deltas into a snapshot
+once that many have accumulated; ``start_*`` returns the running query for
+continuous use.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from basketry import schema as S
 from basketry.functions.columns import conform_money, month_start
 from basketry.operators.integrity import known_ids, present_keys
 from basketry.operators.reports import order_totals
-from basketry.streaming.deltas import read_current, read_deltas, write_epoch
+from basketry.streaming.deltas import compact, read_current, read_deltas, write_epoch
 
 
 def read_stream(
@@ -57,6 +59,13 @@ def _drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _fold(spark: SparkSession, target: str, schema, keys: list[str], after: int | None) -> None:
+    """After a drain, fold the per-batch deltas into a snapshot once ``after``
+    or more batches have accumulated since the last one (never when None)."""
+    if after is not None:
+        compact(spark, target, schema, keys, min_epochs=after)
+
+
 # ------------------------------------------------------------ monthly counts
 
 MONTH_DELTA = "month timestamp_ntz, total_orders bigint"
@@ -87,8 +96,11 @@ def orders_per_month_result(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def run_orders_per_month(spark, source, checkpoint, target, files_per_batch=None) -> DataFrame:
+def run_orders_per_month(
+    spark, source, checkpoint, target, files_per_batch=None, compact_after=None
+) -> DataFrame:
     _drain(start_orders_per_month(spark, source, checkpoint, target, files_per_batch, True))
+    _fold(spark, target, MONTH_DELTA, ["month"], compact_after)
     return orders_per_month_result(spark, target)
 
 
@@ -117,8 +129,11 @@ def order_totals_result(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def run_order_totals(spark, source, checkpoint, target, files_per_batch=None) -> DataFrame:
+def run_order_totals(
+    spark, source, checkpoint, target, files_per_batch=None, compact_after=None
+) -> DataFrame:
     _drain(start_order_totals(spark, source, checkpoint, target, files_per_batch, True))
+    _fold(spark, target, TOTAL_DELTA, ["order_id"], compact_after)
     return order_totals_result(spark, target)
 
 
@@ -160,8 +175,11 @@ def top_products_result(
     )
 
 
-def run_top_products(spark, source, checkpoint, target, products, files_per_batch=None):
+def run_top_products(
+    spark, source, checkpoint, target, products, files_per_batch=None, compact_after=None
+):
     _drain(start_product_revenue(spark, source, checkpoint, target, files_per_batch, True))
+    _fold(spark, target, REVENUE_DELTA, ["product_id"], compact_after)
     return top_products_result(spark, target, products)
 
 
@@ -202,8 +220,11 @@ def customer_spend_result(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def run_customer_spend(spark, source, checkpoint, target, orders, files_per_batch=None):
+def run_customer_spend(
+    spark, source, checkpoint, target, orders, files_per_batch=None, compact_after=None
+):
     _drain(start_customer_spend(spark, source, checkpoint, target, orders, files_per_batch, True))
+    _fold(spark, target, SPEND_DELTA, ["customer_id"], compact_after)
     return customer_spend_result(spark, target)
 
 

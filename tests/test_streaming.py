@@ -65,6 +65,19 @@ def test_compacted_totals_equal_the_uncompacted_ones(spark, dirs):
     assert compact(spark, target, stream.TOTAL_DELTA, keys, min_epochs=5) == 8
 
 
+def test_drains_fold_deltas_once_enough_have_accumulated(spark, dirs):
+    landing, checkpoint, target = dirs
+    first, second = _lines(spark, 0, 60), _lines(spark, 60, 30)
+    first.repartition(3).write.parquet(landing)
+    stream.run_order_totals(spark, landing, checkpoint, target, 1, compact_after=4)
+    assert latest_snapshot(spark, target) is None
+    second.repartition(2).write.mode("append").parquet(landing)
+    got = stream.run_order_totals(spark, landing, checkpoint, target, 1, compact_after=4)
+    assert latest_snapshot(spark, target) == 4
+    want = reports.order_totals(first.unionByName(second))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
 def test_unrecorded_snapshot_is_never_read(spark, dirs):
     """A compaction that stopped before its record leaves files nobody reads."""
     _, _, target = dirs
