@@ -333,6 +333,19 @@ def _rows_sharing(df: DataFrame, col: str) -> DataFrame:
     )
 
 
+def _orphan_groups(child: DataFrame, fk: str, parent_keys: DataFrame) -> DataFrame:
+    """(fk, n): each non-null ``fk`` value with no parent, and its row count.
+
+    The child rows are counted per key first (combined map-side), so the
+    reference check joins one row per key -- a catalogue's worth for
+    products -- instead of one row per child.
+    """
+    per_key = (
+        child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_key.join(parent_keys.select(F.col("id").alias(fk)), fk, "left_anti")
+
+
 def _sum_rows(name: str, groups: DataFrame) -> DataFrame:
     return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(name).alias("check_name"), "violations"
@@ -345,17 +358,18 @@ def stored_integrity_audit(
     """Recheck keys, required columns and references of the stored tables.
 
     Each table's null check rides along with its key's duplicate count in
-    one aggregation by key, so a table is shuffled once for both.
+    one aggregation by key, so a table is shuffled once for both. Reference
+    checks count child rows per key before they meet the parent keys.
     """
     checks = [
         _key_audit("customers", customers, ["id", "email", "name"]),
         _sum_rows("customers_duplicate_email", _rows_sharing(customers, "email")),
         _key_audit("products", products, ["id", "name", "price"]),
         _key_audit("orders", orders, ["id", "customer_id"]),
-        _count_rows("orders_orphan_customer", orphan_rows(orders, "customer_id", customers)),
+        _sum_rows("orders_orphan_customer", _orphan_groups(orders, "customer_id", customers)),
         _key_audit("items", items, ["id", "order_id", "product_id", "quantity", "total_price"]),
-        _count_rows("items_orphan_order", orphan_rows(items, "order_id", orders)),
-        _count_rows("items_orphan_product", orphan_rows(items, "product_id", products)),
+        _sum_rows("items_orphan_order", _orphan_groups(items, "order_id", orders)),
+        _sum_rows("items_orphan_product", _orphan_groups(items, "product_id", products)),
     ]
     out = checks[0]
     for c in checks[1:]:
