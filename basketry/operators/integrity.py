@@ -317,12 +317,6 @@ WHERE product_id IS NOT NULL
 # ------------------------------------------------------------- stored audit
 
 
-def _count_rows(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(name).alias("check_name"), "violations"
-    )
-
-
 def _rows_sharing(df: DataFrame, col: str) -> DataFrame:
     """Rows whose non-null ``col`` value occurs in another row, one row per group."""
     return (
