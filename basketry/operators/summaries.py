@@ -287,15 +287,29 @@ WHERE oi.total_price <> p.price * oi.quantity
 def reconcile_revenue_totals(
     customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
 ) -> DataFrame:
-    """Revenue summed by line, order, customer and product: four rows."""
+    """Revenue summed by line, order, customer and product: four rows.
+
+    Lines, orders and customers come from one chain: line totals per order,
+    joined to their order (a left join, so lines of a missing order still
+    count as lines), summed per customer, then marked by whether that
+    customer exists; one final aggregation gives all three. Products are
+    summed per product and checked against the catalogue. The line table is
+    read twice, and every join meets one row per order, customer or product.
+    """
     totals = order_totals(items)
-    by_order = totals.join(
-        orders.select(F.col("id").alias("order_id"), "customer_id"), "order_id"
+    owners = orders.select(
+        F.col("id").alias("order_id"), "customer_id", F.lit(True).alias("_known_order")
+    )
+    per_customer = (
+        totals.join(owners, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("order_total").alias("_lines"),
+            F.sum(F.when(F.col("_known_order"), F.col("order_total"))).alias("_orders"),
+        )
     )
-    by_customer = (
-        by_order.groupBy("customer_id")
-        .agg(F.sum("order_total").alias("spend"))
-        .join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    known = customers.select(
+        F.col("id").alias("customer_id"), F.lit(True).alias("_known_customer")
     )
     by_product = (
         items.groupBy("product_id")
@@ -303,17 +317,24 @@ def reconcile_revenue_totals(
         .join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     )
 
-    def measure(name: str, df: DataFrame, col: str) -> DataFrame:
-        return df.agg(
-            F.coalesce(F.sum(col), F.lit(0)).cast("decimal(30,2)").alias("amount")
-        ).select(F.lit(name).alias("measure"), "amount")
+    def money(c: F.Column) -> F.Column:
+        return F.coalesce(c, F.lit(0)).cast("decimal(30,2)")
 
-    return (
-        measure("lines", items, "total_price")
-        .unionByName(measure("orders", by_order, "order_total"))
-        .unionByName(measure("customers", by_customer, "spend"))
-        .unionByName(measure("products", by_product, "revenue"))
+    chain = per_customer.join(known, "customer_id", "left").agg(
+        money(F.sum("_lines")).alias("lines"),
+        money(F.sum("_orders")).alias("orders"),
+        money(F.sum(F.when(F.col("_known_customer"), F.col("_orders")))).alias("customers"),
+    )
+    three = chain.select(
+        F.expr(
+            "stack(3, 'lines', lines, 'orders', orders, 'customers', customers)"
+            " AS (measure, amount)"
+        )
+    )
+    product_row = by_product.agg(money(F.sum("revenue")).alias("amount")).select(
+        F.lit("products").alias("measure"), "amount"
     )
+    return three.unionByName(product_row)
 
 
 RECONCILE_REVENUE_TOTALS_SQL = """

@@ -124,3 +124,38 @@ def test_batch_key_checks_prune_the_stored_scan(spark, sf001):
     assert any("(id#" in line and ">= 7" in line and "<= 9" in line for line in stored_scan)
     none = spark.createDataFrame([(None, 3, None)], S.SHOP_ORDERS)
     assert I.present_keys(orders.select("id"), none, "id").count() == 0
+
+
+def test_reconcile_measures_drop_exactly_the_broken_references(spark):
+    import datetime as dt
+    from decimal import Decimal as Dec
+
+    from basketry import schema as S
+
+    # A made-up shop: customer 2 and product 3 are missing, order 9 is missing.
+    customers = spark.createDataFrame([(1, "a@example.com", "A", None)], S.CUSTOMERS)
+    products = spark.createDataFrame(
+        [(1, "Acme  Mouse", Dec("1.00"), None), (2, "Zen  SSD", Dec("2.00"), None)], S.PRODUCTS
+    )
+    day = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame(
+        [(1, 1, day), (2, 2, day), (3, None, day)], S.SHOP_ORDERS
+    )
+    items = spark.createDataFrame(
+        [
+            (1, 1, 1, 1, Dec("1.00")),    # intact
+            (2, 2, 2, 1, Dec("2.00")),    # order of a missing customer
+            (3, 9, 1, 1, Dec("4.00")),    # missing order
+            (4, 1, 3, 1, Dec("8.00")),    # missing product
+            (5, 3, 1, 1, Dec("16.00")),   # order without a customer
+        ],
+        S.ORDER_ITEMS,
+    )
+    got = {r["measure"]: r["amount"] for r in
+           SM.reconcile_revenue_totals(customers, products, orders, items).collect()}
+    assert got == {
+        "lines": Dec("31.00"),
+        "orders": Dec("27.00"),
+        "customers": Dec("9.00"),
+        "products": Dec("23.00"),
+    }
