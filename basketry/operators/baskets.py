@@ -133,15 +133,19 @@ GROUP BY 1, 2 HAVING COUNT(*) >= 2
 """
 
 
-def frequent_itemsets(items: DataFrame, min_support: float = 0.001) -> DataFrame:
+def frequent_itemsets(
+    items: DataFrame, min_support: float = 0.001, n: int | None = None
+) -> DataFrame:
     """Every non-empty product set contained in >= min_support of the baskets.
 
     items: the product ids ascending; orders: the baskets containing them all.
+    ``n`` is the number of baskets when the caller already knows it.
     """
     b = baskets(items)
     # N, the number of baskets: one number, computed once and used as a
     # constant by every level's support test.
-    n = basket_count(items)
+    if n is None:
+        n = basket_count(items)
     keep = _at_least(F.col("orders"), min_support, F.lit(n))
 
     singles = (
@@ -179,8 +183,9 @@ def association_rules(
     items: DataFrame, min_support: float = 0.001, min_confidence: float = 0.1
 ) -> DataFrame:
     """Rules A -> c from frequent sets S = A + {c}, with support, confidence, lift."""
-    sets = frequent_itemsets(items, min_support)
-    n = F.lit(basket_count(items))
+    count = basket_count(items)
+    sets = frequent_itemsets(items, min_support, count)
+    n = F.lit(count)
     big = sets.where(F.size("items") >= 2)
     split = big.select(
         "items", F.col("orders").alias("orders_s"), F.explode("items").alias("consequent")
