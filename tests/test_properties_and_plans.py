@@ -159,3 +159,13 @@ def test_reconcile_measures_drop_exactly_the_broken_references(spark):
         "customers": Dec("9.00"),
         "products": Dec("23.00"),
     }
+
+
+def test_monthly_ranking_limits_rows_before_its_shuffle(spark, sf001):
+    """A busy month reaches its task as k rows per map task, not all its products."""
+    c, p, o, i = _tables(spark, sf001)
+    plan = _plan(SM.top_products_per_month(o, i))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Lines meet their month directly: no shuffle per (order, product).
+    hashed = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert not any("order_id" in line and "product_id" in line for line in hashed)
