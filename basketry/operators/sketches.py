@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import month_start
 from basketry.operators.reports import order_totals
+from basketry.session import materialize
 from basketry.sources.tables import shop_tables
 
 # Relative standard deviation asked of HyperLogLog++; 5% is five of them.
@@ -29,8 +30,12 @@ def approx_distinct_customers_per_month(orders: DataFrame) -> DataFrame:
     each of them has at most a few hundred distinct customers.
     """
     dated = orders.select(month_start("created_at").alias("month"), "customer_id")
-    estimate = dated.groupBy("month").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate")
+    # One row per month, read by the recount filter and the final join:
+    # written once so the sketch pass over the orders runs once.
+    estimate = materialize(
+        dated.groupBy("month").agg(
+            F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate")
+        )
     )
     small = estimate.where(F.col("estimate") < EXACT_BELOW).select("month")
     exact = (
