@@ -30,7 +30,9 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     """Customers of each first-order month cohort ordering again, per later month."""
-    active = (
+    # Each customer's active months feed the cohorts, their sizes and the
+    # retention counts: written once, so the orders are read once.
+    active = materialize(
         orders.where(F.col("created_at").isNotNull())
         .select("customer_id", month_start("created_at").alias("month"))
         .distinct()
