@@ -169,3 +169,16 @@ def test_monthly_ranking_limits_rows_before_its_shuffle(spark, sf001):
     # Lines meet their month directly: no shuffle per (order, product).
     hashed = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     assert not any("order_id" in line and "product_id" in line for line in hashed)
+
+
+def test_table_sets_name_their_tables_and_refuse_others(spark, sf001):
+    import pytest
+
+    from basketry.sources.tables import incoming_tables
+
+    inc = incoming_tables(spark, sf001)
+    assert len(inc) == 4 and "incoming_orders" in inc
+    assert "customers" not in inc
+    with pytest.raises(KeyError):
+        inc["customers"]
+    assert inc["incoming_orders"].columns == ["id", "customer_id", "created_at"]
