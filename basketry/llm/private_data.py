@@ -205,11 +205,12 @@ def private_data_report(documents: DataFrame) -> DataFrame:
     terms after them. Lists have the form kind:start:end, joined by commas.
     """
     spans = private_spans(documents)
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("bigint").alias(f"n_{k}") for k in KINDS
-    ]
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
     return spans.select(
-        "doc_id", *counts, F.sha2(_listed("spans"), 256).alias("base_sha256"), _listed("found").alias("spans")
+        "doc_id", *map(count, KINDS), F.sha2(_listed("spans"), 256).alias("base_sha256"), _listed("found").alias("spans")
     )
 
 

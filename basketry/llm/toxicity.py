@@ -2,9 +2,9 @@
 
 Every word of a text gets one of two tags, plain or toxic. The field weighs
 each word by its spelling and beginnings, and each pair of neighbouring tags;
-forward and backward messages give each word's probability of the toxic tag. The highest of them,
-calibrated on the training documents, is a document's score, and runs of toxic
-words are its offending spans.
+forward and backward messages give each word's probability of the toxic tag. A document's score
+weighs the highest of them and the number of toxic words, as the training
+documents teach; runs of toxic words are its offending spans.
 
 Labels exist for documents only. Words of toxic training documents are
 labelled toxic if their spelling or beginning is far more frequent there than
@@ -94,7 +94,7 @@ def features_of(word: bytes) -> list[bytes]:
 class TagField(dict):
     """Log weight for the toxic tag of each word met so far, and of neighbouring tags."""
 
-    def __init__(self, features: dict[bytes, float], bias: float, pairs: np.ndarray, scale: tuple[float, float] = (1.0, 0.0)):
+    def __init__(self, features: dict[bytes, float], bias: float, pairs: np.ndarray, scale: np.ndarray = np.array([1.0, 0, 0, 0])):
         super().__init__()
         self.features, self.bias, self.pairs, self.scale = features, bias, pairs, scale
 
@@ -196,25 +196,34 @@ def fit(toxic: list[bytes], plain: list[bytes], steps: int = 30) -> TagField:
             s += g**2
             w += 0.7 * g / np.sqrt(s)
     field = TagField(dict(zip(known, weights[0].tolist())), float(weights[1][0]), weights[2])
-    peaks = np.maximum.reduceat(field.marginals(texts), np.flatnonzero(first))
-    field.scale = _calibrated(_logit(peaks), np.arange(len(texts)) < len(sides[0]))
+    evidence = _evidence(field.marginals(texts), np.flatnonzero(first))
+    field.scale = _calibrated(evidence, np.arange(len(texts)) < len(sides[0]))
     return field
 
 
-def _logit(p: np.ndarray) -> np.ndarray:
-    return np.log(np.clip(p, 1e-9, 1 - 1e-9)) - np.log1p(-np.clip(p, 1e-9, 1 - 1e-9))
+def _evidence(p: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What a text's marginals say: the highest log odds, the number of toxic words, that of all, and 1."""
+    peak = np.clip(np.maximum.reduceat(p, starts), 1e-9, 1 - 1e-9)
+    toxic = np.add.reduceat(np.where(p >= 0.5, p, 0), starts)
+    size = np.diff(np.append(starts, len(p)))
+    return np.stack([np.log(peak / (1 - peak)), np.log1p(toxic), np.log(size), np.ones(len(starts))], axis=1)
 
 
-def _calibrated(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn a text's highest log odds into those of its label."""
-    design, beta = np.stack([x, np.ones(len(x))], axis=1), np.array([1.0, 0.0])
-    ridge = np.array([1.0, 0.01])
+def _calibrated(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights that turn evidence into the log odds of a text's label."""
+    prior = np.array([1.0, 0.0, 0.0, 0.0])
+    ridge = np.array([1.0, 0.3, 1.0, 0.01])
+    beta = prior
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        gradient = design.T @ (toxic - p) - ridge * (beta - [1.0, 0.0])
-        step = np.linalg.solve((design.T * (p * (1 - p))) @ design + np.diag(ridge), gradient)
-        beta = np.clip(beta + np.clip(step, -0.5, 0.5), [0.1, -20], [5, 20])
-    return float(beta[0]), float(beta[1])
+        p = _share(evidence, beta)
+        gradient = evidence.T @ (toxic - p) - ridge * (beta - prior)
+        step = np.linalg.solve((evidence.T * (p * (1 - p))) @ evidence + np.diag(ridge), gradient)
+        beta = beta + np.clip(step, -0.5, 0.5)
+    return beta
+
+
+def _share(evidence: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(evidence @ beta, -30, 30)))
 
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TagField:
@@ -249,11 +258,10 @@ def tag_texts(field: TagField) -> Callable[[pa.Array], pa.Array]:
                 continue
             p = field.marginals(list(words.values()))
             starts = np.cumsum([0, *(len(w) for w in words.values())])[:-1]
-            peaks = np.maximum.reduceat(p, starts)
-            slope, offset = field.scale
-            scores[list(words)] = 1 / (1 + np.exp(-slope * _logit(peaks) - offset))
-            for i, start, peak in zip(words, starts, peaks):
-                if peak >= 0.5:
+            evidence = _evidence(p, starts)
+            scores[list(words)] = _share(evidence, field.scale)
+            for i, start, toxic in zip(words, starts, evidence[:, 1]):
+                if toxic:
                     spans[i] = _spans(raw[i], words[i], p[start : start + len(words[i])] >= 0.5)
         kind = pa.struct([("score", pa.float64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
         return pa.array([{"score": s, "spans": x} for s, x in zip(scores.tolist(), spans)], kind)
