@@ -43,12 +43,13 @@ def cents_from_double(raw: Column | str) -> Column:
 
     The double is first written as its shortest decimal text, so 1.005 is
     read as 1.005 (giving 1.01) rather than its binary neighbour 1.00499...;
-    decimal rounding in Spark is half-up, i.e. away from zero. NaN,
-    infinities and null give null.
+    decimal rounding in Spark is half-up, i.e. away from zero, and the text keeps
+    all its places until then. NaN, infinities, null and amounts of ten billion
+    or more give null.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
     text = F.when(~F.isnan(c), c.cast("string"))
-    return F.round(text.try_cast("decimal(38,10)"), 2)
+    return F.round(text.try_cast("decimal(38,28)"), 2)
 
 
 def money_fits(rounded: Column) -> Column:

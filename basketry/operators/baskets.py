@@ -205,12 +205,16 @@ def association_rules(
     ).where(_at_least(F.col("orders_s"), min_confidence, F.col("orders_a")))
 
 
-def copurchase_components(items: DataFrame, max_rounds: int = 100) -> DataFrame:
+def copurchase_components(items: DataFrame) -> DataFrame:
     """product_id, component: the smallest product id linked to it by shared orders."""
-    edges = _checkpoint(baskets(items))
+    # Orders with the same smallest product are linked by it, so they count as one order.
+    held = baskets(items)
+    smallest = held.groupBy("order_id").agg(F.min("product_id").alias("smallest"))
+    linked = held.join(smallest, "order_id").select(F.col("smallest").alias("order_id"), "product_id")
+    edges = _checkpoint(linked.distinct())
     labels = edges.select("product_id").distinct().withColumn("component", F.col("product_id"))
     labels = _checkpoint(labels)
-    for _ in range(max_rounds):
+    while True:
         order_min = (
             edges.join(labels, "product_id")
             .groupBy("order_id")
@@ -246,7 +250,6 @@ def copurchase_components(items: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = fresh.select("product_id", "component")
         if settled:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def basket_pairs_from_store(spark: SparkSession, store: str) -> DataFrame:

@@ -441,11 +441,11 @@ def conform_incoming_products_from_store(spark: SparkSession, store: str) -> Dat
 
 CONFORM_INCOMING_PRODUCTS_SQL = """
 SELECT id, name,
-  CASE WHEN NOT isnan(price) AND abs(round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10)), 2)) < 100000000
-       THEN CAST(round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) END AS price,
+  CASE WHEN NOT isnan(price) AND abs(round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,28)), 2)) < 100000000
+       THEN CAST(round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,28)), 2) AS DECIMAL(10,2)) END AS price,
   created_at,
   price IS NULL OR (NOT isnan(price)
-    AND abs(round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10)), 2)) < 100000000) AS price_ok
+    AND abs(round(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38,28)), 2)) < 100000000) AS price_ok
 FROM incoming_products
 """
 
@@ -457,11 +457,11 @@ def conform_incoming_order_items_from_store(spark: SparkSession, store: str) ->
 CONFORM_INCOMING_ORDER_ITEMS_SQL = """
 SELECT id, order_id, product_id, quantity,
   CASE WHEN NOT isnan(total_price)
-        AND abs(round(TRY_CAST(CAST(total_price AS VARCHAR) AS DECIMAL(38,10)), 2)) < 100000000
-       THEN CAST(round(TRY_CAST(CAST(total_price AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))
+        AND abs(round(TRY_CAST(CAST(total_price AS VARCHAR) AS DECIMAL(38,28)), 2)) < 100000000
+       THEN CAST(round(TRY_CAST(CAST(total_price AS VARCHAR) AS DECIMAL(38,28)), 2) AS DECIMAL(10,2))
   END AS total_price,
   total_price IS NULL OR (NOT isnan(total_price)
-    AND abs(round(TRY_CAST(CAST(total_price AS VARCHAR) AS DECIMAL(38,10)), 2)) < 100000000) AS total_ok
+    AND abs(round(TRY_CAST(CAST(total_price AS VARCHAR) AS DECIMAL(38,28)), 2)) < 100000000) AS total_ok
 FROM incoming_order_items
 """
 

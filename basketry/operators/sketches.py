@@ -59,14 +59,16 @@ QUANTILES = (0.5, 0.9, 0.99)
 def approx_order_total_quantiles(items: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order totals.
 
-    ``accuracy`` bounds the rank error by n / accuracy.
+    ``accuracy`` bounds the rank error by n / accuracy. Without lines the three
+    totals are null.
     """
     totals = order_totals(items)
     qs = totals.agg(
         F.percentile_approx("order_total", list(QUANTILES), accuracy).alias("values")
     )
+    none = F.array_repeat(F.lit(None).cast(qs.schema["values"].dataType.elementType), len(QUANTILES))
     return qs.select(
-        F.posexplode("values").alias("i", "order_total")
+        F.posexplode(F.coalesce("values", none)).alias("i", "order_total")
     ).select(
         F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("i") + 1).alias("quantile"),
         F.col("order_total").cast("decimal(20,2)").alias("order_total"),

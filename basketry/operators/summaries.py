@@ -374,7 +374,7 @@ HAVING COUNT(*) > 1
 def email_case_collisions(customers: DataFrame) -> DataFrame:
     """Email addresses shared by several customers once letter case is ignored."""
     return (
-        customers.groupBy(F.lower("email").alias("email_key"))
+        customers.groupBy(F.lower(F.translate("email", "Σ", "σ")).alias("email_key"))
         .agg(F.count(F.lit(1)).alias("customers"), F.collect_list("id").alias("ids"))
         .where(F.col("customers") > 1)
         .select("email_key", "customers", F.sort_array("ids").alias("ids"))

@@ -34,9 +34,20 @@ SQL_VIEW_NAMES = {
 STATUS_SCHEMA = "report string, status string, row_count bigint, error string"
 
 
-def register_shop_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+@contextmanager
+def shop_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Show the tables under the names that SQL reports use; then restore the session's own views."""
+    names = SQL_VIEW_NAMES.values()
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in names}
     for name, view in SQL_VIEW_NAMES.items():
         tables[name].createOrReplaceTempView(view)
+    try:
+        yield
+    finally:
+        for view in names:
+            spark.catalog.dropTempView(view)
+        for view, rows in own.items():
+            rows.createOrReplaceTempView(view)
 
 
 def read_sql_file(path: str) -> str:
@@ -47,8 +58,8 @@ def read_sql_file(path: str) -> str:
 
 def run_sql_report(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Run one SQL report file against the shop tables; return its result."""
-    register_shop_views(spark, tables)
-    return spark.sql(read_sql_file(path))
+    with shop_views(spark, tables):
+        return spark.sql(read_sql_file(path))
 
 
 def packaged_reports_dir() -> str:
@@ -68,9 +79,8 @@ def write_counted(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
-def _first_line(err: Exception) -> str:
-    text = str(err).strip()
-    return text.splitlines()[0][:1000] if text else type(err).__name__
+def _message(err: Exception) -> str:
+    return str(err).strip() or type(err).__name__
 
 
 def run_report_folder(
@@ -81,7 +91,6 @@ def run_report_folder(
     Each result is written to ``<out_dir>/<stem>``; one status row per file:
     report, status ('ok' or 'error'), row_count, error.
     """
-    register_shop_views(spark, tables)
     names = sorted(
         n for n in os.listdir(folder)
         if n.endswith(".sql") and os.path.isfile(os.path.join(folder, n))
@@ -90,11 +99,11 @@ def run_report_folder(
     for name in names:
         stem = name[: -len(".sql")]
         try:
-            df = spark.sql(read_sql_file(os.path.join(folder, name)))
+            df = run_sql_report(spark, tables, os.path.join(folder, name))
             n = write_counted(df, f"{out_dir.rstrip('/')}/{stem}")
             rows.append((stem, "ok", n, None))
         except Exception as err:  # a failing report is recorded, not raised
-            rows.append((stem, "error", None, _first_line(err)))
+            rows.append((stem, "error", None, _message(err)))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
@@ -117,7 +126,8 @@ def _write_all(
 
 
 def report_builders(tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    cu, pr, orr, it = (tables[t] for t in ("customers", "products", "shop_orders", "order_items"))
+    # Tables are listed when first used: children first, so that no row lacks its parent.
+    it, orr, pr, cu = (tables[t] for t in ("order_items", "shop_orders", "products", "customers"))
     return {
         "top_customers": lambda: R.top_customers(cu, orr, it),
         "top_products": lambda: R.top_products(pr, it),
@@ -163,7 +173,8 @@ def shared_order_totals(tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
 
 
 def chart_builders(tables: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    cu, pr, orr, it = (tables[t] for t in ("customers", "products", "shop_orders", "order_items"))
+    # Tables are listed when first used: children first, so that no row lacks its parent.
+    it, orr, pr, cu = (tables[t] for t in ("order_items", "shop_orders", "products", "customers"))
     return {
         "customer_spend_labels": lambda: C.customer_spend_labels(cu, orr, it),
         "product_revenue_labels": lambda: C.product_revenue_labels(pr, it),

@@ -1,4 +1,4 @@
--- Products that no order line names.
-SELECT p.id, p.name
-FROM products p
-LEFT ANTI JOIN order_items oi ON oi.product_id = p.id;
+-- Products that no order line names; sold ids are made distinct first.
+SELECT id, name
+FROM products
+LEFT ANTI JOIN (SELECT DISTINCT product_id FROM order_items) AS sold ON sold.product_id = id;

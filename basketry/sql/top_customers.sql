@@ -1,8 +1,12 @@
 -- The ten customers with the largest spend over all their order lines.
-SELECT c.id, c.name, CAST(SUM(oi.total_price) AS DECIMAL(20,2)) AS total_amount_spend
-FROM customers c
-JOIN orders o ON o.customer_id = c.id
-JOIN order_items oi ON oi.order_id = o.id
-GROUP BY c.id, c.name
-ORDER BY total_amount_spend DESC, c.id
+WITH order_sums AS (
+  SELECT order_id, SUM(total_price) AS amount FROM order_items GROUP BY order_id
+), spending AS (
+  SELECT customer_id, SUM(amount) AS spend
+  FROM orders INNER JOIN order_sums ON order_id = id
+  GROUP BY customer_id
+)
+SELECT id, name, CAST(spend AS DECIMAL(20,2)) AS total_amount_spend
+FROM spending INNER JOIN customers ON id = customer_id
+ORDER BY spend DESC, id
 LIMIT 10;

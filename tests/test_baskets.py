@@ -148,5 +148,5 @@ def test_components_of_a_long_chain(spark):
         rows += [(2 * k, k, k, 1, D("1.00")), (2 * k + 1, k, k + 1, 1, D("1.00"))]
     rows.append((500, 500, 200, 1, D("1.00")))
     chain = spark.createDataFrame(rows, S.ORDER_ITEMS)
-    got = {r[0]: r[1] for r in baskets.copurchase_components(chain, max_rounds=20).collect()}
+    got = {r[0]: r[1] for r in baskets.copurchase_components(chain).collect()}
     assert got == {**{p: 1 for p in range(1, 61)}, 200: 200}
