@@ -27,7 +27,7 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Reasons to reject a document, over its text and measurements.
 RULES: dict[str, Column | Callable[[], Column]] = {
     "symbols": lambda: 5 * F.col("n_symbols") > F.col("n_words"),
-    "word_length": lambda: ~(F.col("word_chars") / F.col("n_words")).between(2, 20),
+    "word_length": lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words")),
     "capitals": lambda: 2 * (F.length("text") - _length_without(F.col("text"), CAPITALS)) > F.col("word_chars"),
     "repeated_lines": lambda: 2 * F.col("n_dup_lines") > F.size(F.split("text", "\n")),
 }
