@@ -68,7 +68,7 @@ def linked_groups(
 
     ``postings`` (key, id) holds the buckets of each id and ``sketches``
     (id, sketch) what ``close`` needs to rule out most pairs cheaply.
-    ``details`` is asked once, for the ids (id) that share a bucket, and
+    ``details`` is asked in each step for the ids (id) of the pairs left, and
     returns (id, detail); ``linked`` decides on two details. The component is
     the smallest id of the group.
     """
@@ -81,9 +81,10 @@ def linked_groups(
     )
     ids = written(shared.select("id").distinct())
     sketches = written(sketches.join(ids, "id", "left_semi"))
-    full = written(details(ids))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs)
+        full = written(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
         return written(
             pairs.join(_side(full, "detail", "a"), "a")
             .join(_side(full, "detail", "b"), "b")
@@ -105,7 +106,8 @@ def linked_groups(
             .where(close(F.col("sketch_a"), F.col("sketch_b")))
             .select("a", "b")
         )
-        links = verified(pairs) if links is None else links.union(verified(pairs))
+        found = verified(pairs)
+        links = found if links is None else links.union(found)
         undecided = written(_undecided(shared, components(links)))
     rows = undecided.join(sketches, "id")
     pairs = (
