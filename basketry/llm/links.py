@@ -109,14 +109,17 @@ def linked_groups(
         found = verified(pairs)
         links = found if links is None else links.union(found)
         undecided = written(_undecided(shared, components(links)))
-    rows = undecided.join(sketches, "id")
+    # A pair that shares several buckets is taken from the first of them only.
+    keys = undecided.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    rows = undecided.join(sketches, "id").join(keys, "id").select("key", "id", "component", "sketch", "keys")
+    first_shared = F.array_min(F.array_intersect("keys_a", "keys_b"))
     pairs = (
-        rows.toDF("a", "key", "component_a", "sketch_a")
-        .join(rows.toDF("b", "key", "component_b", "sketch_b"), "key")
-        .where("a > b and component_a != component_b")
+        rows.toDF("key", *(f"{c}_a" for c in rows.columns[1:]))
+        .join(rows.toDF("key", *(f"{c}_b" for c in rows.columns[1:])), "key")
+        .where("id_a > id_b and component_a != component_b")
         .where(close(F.col("sketch_a"), F.col("sketch_b")))
-        .select("a", "b")
-        .distinct()
+        .where(F.col("key") == first_shared)
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
     return components(links.union(verified(pairs)))
 

@@ -32,8 +32,9 @@ SIMILARITY_PERCENT = 80
 BANDS, BAND_ROWS = 25, 5
 #: Coordinates, of which two bits each also make the sketch that rules out pairs.
 COORDINATES = 128
-#: A pair of similarity 0.8 differs in 19 of 128 two-bit values, give or take 4.
-SKETCH_DIFFERENCES = 40
+#: A pair of similarity 0.8 differs in 19 of 128 two-bit values, give or take 4; more than 36 are as rare as
+#: a pair that the bands miss.
+SKETCH_DIFFERENCES = 36
 #: Word hashes that a task remembers.
 REMEMBERED_WORDS = 1_000_000
 SLICE_SHINGLES = 1 << 16
@@ -121,7 +122,8 @@ def _describe(shingle_words: int):
                 for k in range(b * BAND_ROWS, (b + 1) * BAND_ROWS):
                     buckets[:, b] = _mix(buckets[:, b] + signature[:, k])
             planes = [np.packbits((signature >> np.uint32(i) & np.uint32(1)).astype(np.uint8), axis=1) for i in (0, 1)]
-            sketch = np.concatenate(planes, axis=1).view(np.int64)
+            lengths = np.array([[len(sets[i])] for i in full], np.int64).reshape(-1, 1)
+            sketch = np.concatenate([np.concatenate(planes, axis=1).view(np.int64), lengths], axis=1)
             column: list[pa.Array] = []
             for values in (_as_long(buckets), sketch):
                 rows: list[np.ndarray | None] = [None] * len(sets)
@@ -153,10 +155,11 @@ def _sets(shingle_words: int):
     return sets, "id bigint, detail array<bigint>"
 
 
-def _close(a: Column, b: Column) -> Column:
-    """Whether two sketches differ in few enough of their two-bit values."""
+def _close(a: Column, b: Column, similarity_percent: int) -> Column:
+    """Whether two sets may be similar: their sizes allow it and their sketches differ in few two-bit values."""
+    sizes = 100 * F.least(a[4], b[4]) >= similarity_percent * F.greatest(a[4], b[4])
     differ = [F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + 2].bitwiseXOR(b[i + 2]))) for i in (0, 1)]
-    return differ[0] + differ[1] <= SKETCH_DIFFERENCES
+    return sizes & (differ[0] + differ[1] <= SKETCH_DIFFERENCES)
 
 
 def near_duplicate_groups(
@@ -191,7 +194,7 @@ def near_duplicate_groups(
     groups = linked_groups(
         classes.select(F.explode("buckets").alias("key"), "id"),
         classes.select("id", "sketch"),
-        _close,
+        lambda a, b: _close(a, b, similarity_percent),
         whole_sets,
         linked,
     )
