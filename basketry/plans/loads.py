@@ -2,31 +2,34 @@
 
 A load checks every rule on the batch, as counts per rule, and appends only
 when every count is 0. The stored tables are Parquet folders, and appends to
-several folders are not one transaction, so a load is made *resumable*:
+several folders are not one transaction, so a load keeps a journal in
+``<store>/_loads``:
 
-* its identity (``load_id``) is a hash of the batch contents, so rerunning
-  the same inputs is recognised as the same load;
-* once every check has passed, a small plan is written under
-  ``<store>/_loads/<load_id>/`` holding the check report and the largest
-  stored ids before the load, from which new ids are assigned;
+* once every check has passed, the accepted rows are written to the journal
+  with their final ids, and then the load's plan: its check report and a hash
+  of the batch contents. The plan is one file, so it is there or it isn't;
 * each table is then appended, parents first, keeping only rows whose id is
-  not stored yet.
-
-A rerun after a stop finds the plan, skips the checks (the stored tables may
-already hold part of the batch), assigns the same ids from the recorded
-maxima and appends only the rows still missing: every accepted row lands
-exactly once. A batch whose checks fail writes nothing and no plan.
+  not stored yet;
+* after the last append, the load is marked as done.
+
+A load that finds a plan without that mark finishes it before anything else,
+from the journal and without its batch. No other load can take its ids in
+between, and every accepted row lands exactly once. A stop before the plan is
+there leaves files that nothing reads. A batch whose checks fail writes
+nothing. A store takes one load at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from basketry import schema as S
 from basketry.functions.columns import conform_money
 from basketry.operators.integrity import assign_ids, batch_orphans, known_ids, present_keys
 from basketry.sources.tables import append_table, read_table, table_row_counts
@@ -190,7 +193,7 @@ def _with_new_ids(batch: DataFrame, max_id: int, order: list[str]) -> DataFrame:
 
 
 def batch_fingerprint(batches: dict[str, DataFrame]) -> str:
-    """A content hash of the batches: equal inputs give the same load id."""
+    """A content hash of the batches, the same for equal inputs."""
     parts = []
     for name in sorted(batches):
         df = batches[name]
@@ -207,40 +210,58 @@ def hash_text(text: str) -> int:
     return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8], "big")
 
 
-PLAN_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("rule", T.StringType()),
-        T.StructField("violations", T.LongType()),
-        T.StructField("max_id", T.LongType()),
-    ]
-)
+REPORT = "table_name string, rule string, violations bigint"
+PLANS = f"load_id string, batch string, {REPORT}"
+DONE = "load_id string"
+
+
+def _journal(store: str, part: str) -> str:
+    return f"{store.rstrip('/')}/_loads/{part}"
 
 
-def _plan_path(store: str, load_id: str) -> str:
-    return f"{store.rstrip('/')}/_loads/{load_id}/plan"
+def _note(spark: SparkSession, store: str, part: str, rows: list[tuple], schema: str) -> None:
+    """Add ``rows`` to a part of the journal, in one file."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(_journal(store, part))
 
 
-def read_plan(spark: SparkSession, store: str, load_id: str) -> list | None:
+def _noted(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
     try:
-        rows = spark.read.schema(PLAN_SCHEMA).json(_plan_path(store, load_id)).collect()
-    except AnalysisException:
-        return None
-    return rows or None
+        return spark.read.schema(schema).json(_journal(store, part))
+    except AnalysisException:  # nothing was noted yet
+        return spark.createDataFrame([], schema)
 
 
-def write_plan(spark: SparkSession, store: str, load_id: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        _plan_path(store, load_id)
-    )
+def write_plan(
+    spark: SparkSession, store: str, batch: str, report: list[Row], accepted: dict[str, DataFrame]
+) -> None:
+    """Journal the ``accepted`` rows of each table, and then the plan to append them."""
+    load_id = uuid.uuid4().hex
+    for name, rows in accepted.items():
+        rows.write.parquet(_journal(store, f"rows/{load_id}/{name}"))
+    plan = [(load_id, batch, r["table_name"], r["rule"], r["violations"]) for r in report]
+    _note(spark, store, "plans", plan, PLANS)
 
 
 def append_missing(spark: SparkSession, store: str, name: str, rows: DataFrame) -> None:
-    """Append the rows whose id is not stored yet (a no-op on a finished load)."""
-    stored_ids = read_table(spark, store, name).select("id")
+    """Append the rows whose id is not stored yet."""
+    stored_ids = present_keys(read_table(spark, store, name).select("id"), rows, "id")
     append_table(rows.join(stored_ids, "id", "left_anti"), store, name)
 
 
+def finish_open_loads(spark: SparkSession, store: str) -> list[Row]:
+    """Append what planned loads have not appended yet; returns the plans' rows."""
+    done = _noted(spark, store, "done", DONE)
+    plan = _noted(spark, store, "plans", PLANS).join(done, "load_id", "left_anti").collect()
+    for load_id in sorted({r["load_id"] for r in plan}):
+        tables = {r["table_name"] for r in plan if r["load_id"] == load_id}
+        for name in S.LOAD_ORDER:
+            if name in tables:
+                rows = spark.read.parquet(_journal(store, f"rows/{load_id}/{name}"))
+                append_missing(spark, store, name, rows)
+        _note(spark, store, "done", [(load_id,)], DONE)
+    return plan
+
+
 # --------------------------------------------------------------- the loads
 
 
@@ -259,35 +280,28 @@ def load_shop_batch(
     Returns table_name, rule, violations. When every count is 0, the batches
     of ``tables`` are appended parents first; otherwise nothing is written.
     Order references may point to stored customers only; line references to
-    stored or incoming orders and products.
+    stored or incoming orders and products. If an earlier load of the same
+    batches stopped part-way, that one is finished and its report returned.
     """
-    load_id = batch_fingerprint({BATCH_OF[t]: batches[BATCH_OF[t]] for t in tables})
-    plan = read_plan(spark, store, load_id)
-    if plan is None:
+    batch = batch_fingerprint({BATCH_OF[t]: batches[BATCH_OF[t]] for t in tables})
+    report = [r for r in finish_open_loads(spark, store) if r["batch"] == batch]
+    if not report:
         stored = {t: read_table(spark, store, t) for t in tables_needed(tables)}
         report = _check(stored, batches, tables).collect()
-        max_ids = {t: _max_id(stored[t]) for t in ("customers", "products") if t in tables}
-        clean = all(r["violations"] == 0 for r in report)
-        rows = [(r["table_name"], r["rule"], r["violations"], max_ids.get(r["table_name"]))
-                for r in report]
-        if not clean:
-            return spark.createDataFrame(rows, PLAN_SCHEMA).drop("max_id")
-        write_plan(spark, store, load_id, rows)
-        plan = read_plan(spark, store, load_id)
-    max_ids = {r["table_name"]: r["max_id"] for r in plan}
-    prepared = {
-        "customers": lambda: prepare_customers(batches["incoming_customers"], max_ids["customers"]),
-        "products": lambda: prepare_products(batches["incoming_products"], max_ids["products"]),
-        "shop_orders": lambda: batches["incoming_orders"],
-        "order_items": lambda: prepare_order_items(batches["incoming_order_items"]),
-    }
-    for t in ("customers", "products", "shop_orders", "order_items"):
-        if t in tables:
-            append_missing(spark, store, t, prepared[t]())
-    return spark.createDataFrame(
-        [(r["table_name"], r["rule"], r["violations"]) for r in plan],
-        "table_name string, rule string, violations bigint",
-    )
+        if all(r["violations"] == 0 for r in report):
+            accepted = {t: _accepted(t, stored[t], batches[BATCH_OF[t]]) for t in tables}
+            write_plan(spark, store, batch, report, accepted)
+            finish_open_loads(spark, store)
+    return spark.createDataFrame([(r["table_name"], r["rule"], r["violations"]) for r in report], REPORT)
+
+
+def _accepted(table: str, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a clean batch as they will be stored, with their ids."""
+    if table == "customers":
+        return prepare_customers(batch, _max_id(stored))
+    if table == "products":
+        return prepare_products(batch, _max_id(stored))
+    return prepare_order_items(batch) if table == "order_items" else batch
 
 
 def tables_needed(tables: tuple[str, ...]) -> tuple[str, ...]:
@@ -366,8 +380,14 @@ def load_order_item_batch(
 def resume_interrupted_load(
     spark: SparkSession, store: str, batches: dict[str, DataFrame]
 ) -> DataFrame:
-    """Rerun a shop load that may have stopped part-way; row counts after it."""
-    load_shop_batch(spark, store, batches)
+    """Bring a shop load that may have stopped anywhere to its end; row counts after it.
+
+    A load of these batches that is done already is not repeated.
+    """
+    finish_open_loads(spark, store)
+    batch = batch_fingerprint({name: batches[name] for name in BATCH_OF.values()})
+    if _noted(spark, store, "plans", PLANS).where(F.col("batch") == batch).isEmpty():
+        load_shop_batch(spark, store, batches)
     tables = {t: read_table(spark, store, t) for t in
               ("customers", "products", "shop_orders", "order_items")}
     return table_row_counts(tables)

@@ -2,12 +2,14 @@
 
 Running totals over an unbounded key space (orders, customers) are not kept
 in the streaming state store, which would grow with every key ever seen.
-Each micro-batch instead aggregates its own rows and writes the result to
+Each micro-batch instead aggregates its own rows and writes the result below
 ``<target>/epoch=<batch id>``; the current totals are the sums over all
 epochs. Structured Streaming records in its checkpoint which input files
 each batch consumed, and replays an unfinished batch with the same id after
-a restart; a batch whose epoch folder already holds data is skipped, so a
-replay never writes twice.
+a restart. Every attempt at a batch therefore writes to a folder of its own,
+and is recorded under ``<target>/_finished`` once it is complete. Readers see
+recorded attempts only, and a recorded batch is skipped: a replay neither
+loses rows of a half-written attempt nor writes twice.
 
 A long-running stream gains one folder per batch, and summing them all on
 every read grows with the stream's age. ``compact`` folds every epoch up to
@@ -23,37 +25,49 @@ them, not a replacement. Compact between drains of a scheduled job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def epoch_path(target: str, epoch: int) -> str:
-    return f"{target.rstrip('/')}/epoch={epoch}"
+def _finished(target: str) -> str:
+    return f"{target.rstrip('/')}/_finished"
 
 
-def epoch_written(spark: SparkSession, target: str, epoch: int) -> bool:
+def part_written(spark: SparkSession, target: str, part: str) -> bool:
     try:
-        return not spark.read.parquet(epoch_path(target, epoch)).limit(1).isEmpty()
-    except AnalysisException:
+        return not spark.read.schema("attempt string").json(f"{_finished(target)}/{part}").isEmpty()
+    except AnalysisException:  # no attempt at it was recorded
         return False
 
 
-def write_epoch(df: DataFrame, target: str, epoch: int) -> bool:
-    """Write one batch's delta unless that epoch already holds data."""
+def write_part(df: DataFrame, target: str, part: str) -> bool:
+    """Write the partition ``part`` (name=value) of a delta table unless it is complete already."""
     spark = df.sparkSession
-    if epoch_written(spark, target, epoch):
+    if part_written(spark, target, part):
         return False
-    df.write.mode("append").parquet(epoch_path(target, epoch))
+    attempt = f"try-{uuid.uuid4().hex}"
+    df.write.parquet(f"{target.rstrip('/')}/{part}/attempt={attempt}")
+    record = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+    record.write.mode("append").json(f"{_finished(target)}/{part}")
     return True
 
 
+def write_epoch(df: DataFrame, target: str, epoch: int) -> bool:
+    """Write one batch's delta unless that epoch is complete already."""
+    return write_part(df, target, f"epoch={epoch}")
+
+
 def read_deltas(spark: SparkSession, target: str, schema) -> DataFrame:
-    """All epochs of a delta table; an empty table when nothing was written yet."""
+    """All complete parts of a delta table; an empty table when nothing was written yet."""
     try:
-        return spark.read.parquet(target)
+        deltas = spark.read.parquet(target)
+        finished = spark.read.schema("attempt string").json(_finished(target)).select("attempt")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return deltas.join(finished, "attempt", "left_semi").drop("attempt")
 
 
 def _snapshot_path(target: str, upto: int) -> str:

@@ -81,21 +81,67 @@ def test_dirty_batch_changes_nothing(spark, store):
     assert not os.path.exists(os.path.join(store, "_loads"))
 
 
-def test_rerun_finishes_a_partial_load(spark, store):
+class Stop(Exception):
+    """Stands for a process that ends at this point."""
+
+
+def _stop_at(monkeypatch, function, table=None):
+    """Make a step of the load stop; appends stop at ``table``."""
+    real = getattr(loads, function)
+
+    def step(*args):
+        if table is None or table in args:
+            raise Stop
+        return real(*args)
+
+    monkeypatch.setattr(loads, function, step)
+
+
+def test_another_load_first_finishes_a_partial_one(spark, store, monkeypatch):
     batches = _clean_batches(spark)
-    # Simulate a stop after the customers were appended: run the full load
-    # on a copy to get its plan, then leave only the customers behind.
-    load_id = loads.batch_fingerprint(batches)
-    rows = [("customers", "null_email", 0, 2), ("products", "null_name", 0, 1)]
-    loads.write_plan(spark, store, load_id, rows)
-    loads.append_missing(spark, store, "customers",
-                         loads.prepare_customers(batches["incoming_customers"], 2))
-    assert counts(spark, store)["customers"] == 4
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        _stop_at(patched, "append_missing", "products")
+        loads.load_shop_batch(spark, store, batches)
+    assert counts(spark, store) == {"customers": 4, "products": 1, "shop_orders": 1, "order_items": 1}
+    # A made-up product that would take the next free id.
+    other = spark.createDataFrame([(None, "Own  Lamp", 5.0, None)], S.INCOMING_PRODUCTS)
+    assert all(r["violations"] == 0 for r in loads.load_product_batch(spark, store, other).collect())
     out = {r["table_name"]: r["row_count"]
            for r in loads.resume_interrupted_load(spark, store, batches).collect()}
-    assert out == {"customers": 4, "products": 2, "shop_orders": 3, "order_items": 3}
-    emails = sorted((r["id"], r["email"]) for r in read_table(spark, store, "customers").collect())
-    assert emails[2:] == [(3, "ADA@example.com"), (4, "cy@example.com")]
+    assert out == {"customers": 4, "products": 3, "shop_orders": 3, "order_items": 3}
+    names = sorted((r["id"], r["name"]) for r in read_table(spark, store, "products").collect())
+    assert names == [(1, "Acme  Mouse"), (2, "Zen  SSD"), (3, "Own  Lamp")]
+
+
+def test_rerun_after_a_stop_reports_the_finished_load(spark, store, monkeypatch):
+    batches = _clean_batches(spark)
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        _stop_at(patched, "append_missing", "order_items")
+        loads.load_shop_batch(spark, store, batches)
+    report = loads.load_shop_batch(spark, store, batches).collect()
+    assert len(report) == 18 and all(r["violations"] == 0 for r in report)
+    assert counts(spark, store) == {"customers": 4, "products": 2, "shop_orders": 3, "order_items": 3}
+
+
+def test_a_stop_before_the_plan_is_written_does_not_block_the_batch(spark, store, monkeypatch):
+    batches = _clean_batches(spark)
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        _stop_at(patched, "_note")
+        loads.load_shop_batch(spark, store, batches)
+    assert counts(spark, store)["customers"] == 2
+    assert all(r["violations"] == 0 for r in loads.load_shop_batch(spark, store, batches).collect())
+    assert counts(spark, store) == {"customers": 4, "products": 2, "shop_orders": 3, "order_items": 3}
+
+
+def test_a_finished_batch_is_checked_afresh(spark, store):
+    batches = _clean_batches(spark)
+    loads.load_shop_batch(spark, store, batches)
+    again = {(r["table_name"], r["rule"]): r["violations"]
+             for r in loads.load_shop_batch(spark, store, batches).collect()}
+    assert again["customers", "duplicate_email"] == 2
+    assert again["shop_orders", "duplicate_id"] == 2
+    assert again["order_items", "duplicate_id"] == 2
+    assert counts(spark, store) == {"customers": 4, "products": 2, "shop_orders": 3, "order_items": 3}
 
 
 def test_valid_incoming_lines_keep_only_storable_rows(spark):
