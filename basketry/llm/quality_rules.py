@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.text import BLANK_CHARACTERS, count_words, words_of, written
+from basketry.llm.text import BLANK_CHARACTERS, written
 
 #: Documents that costs and selectivities are estimated on; they decide the rules' order only.
 SAMPLE_ROWS = 500
@@ -51,10 +51,10 @@ def count_repeated_words(words: Column) -> Column:
 
     def repeated(found: Column) -> Column:
         """Places of windows that have an equal neighbour when sorted."""
-        by_value = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        by_value = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         return _bound(
             by_value,
-            lambda s: F.array_sort(
+            lambda s: F.sort_array(
                 F.transform(
                     F.filter(
                         s,
@@ -84,14 +84,17 @@ def measured(documents: DataFrame) -> DataFrame:
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\x0b\f\r", ""))) > 0)
     repeated_lines = _bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
-    return documents.select("doc_id", F.coalesce(text.cast("string"), F.lit("")).alias("text")).select(
+    whole = documents.select("doc_id", F.coalesce(text.cast("string"), F.lit("")).alias("text"))
+    # Split at white space, which takes less time than matching the words, and once for both counts.
+    words = F.array_remove(F.split(text, f"[{BLANK_CHARACTERS}]+"), "")
+    return whole.withColumn("words", words).select(
         "doc_id",
         "text",
-        count_words(text).alias("n_words"),
+        F.size("words").cast("bigint").alias("n_words"),
         _length_without(text, BLANK_CHARACTERS).alias("word_chars"),
         (F.length(text) - _length_without(text, SYMBOLS)).alias("n_symbols"),
         repeated_lines.cast("bigint").alias("n_dup_lines"),
-        count_repeated_words(words_of(text)).alias("n_repeat_words"),
+        count_repeated_words(F.col("words")).alias("n_repeat_words"),
     )
 
 
