@@ -66,7 +66,7 @@ def linked_groups(
 ) -> DataFrame:
     """Component of every row that is linked with another, as (id, component).
 
-    ``postings`` (key, id) holds the buckets of each id and ``sketches``
+    ``postings`` (key, id) holds the buckets of each id, repeats allowed, and ``sketches``
     (id, sketch) what ``close`` needs to rule out most pairs cheaply.
     ``details`` is asked in each step for the ids (id) of the pairs left, and
     returns (id, detail); ``linked`` decides on two details. The component is
@@ -78,6 +78,7 @@ def linked_groups(
         .withColumn("hi", F.max("id").over(bucket))
         .where("lo < hi")
         .select("key", "id")
+        .distinct()
     )
     ids = written(shared.select("id").distinct())
     sketches = written(sketches.join(ids, "id", "left_semi"))

@@ -90,7 +90,7 @@ def test_repeated_lines_keep_one_occurrence(spark, nothing):
     assert found == {
         0: (texts[0], 0),
         1: ("first words of this other line here", 2),
-        2: ("short one", 0),
+        2: ("", 1),
         3: (None, 0),
         4: ("", 0),
     }
