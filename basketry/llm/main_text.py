@@ -1,10 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped block by block, each block being a line. Menus, adverts,
-forms and the like leave empty lines. Over sliding windows of a few lines the
-text lengths are summed: the main text begins where the sums surge and ends
-where they dive, and everything between is kept, short paragraphs too. Where a
-page marks its article, only text inside it has a length.
+forms and the like are left out. Where a page marks its article, the text inside
+it is the main text. On other pages text lengths are summed over sliding windows
+of a few lines: from where the sums first surge to where they last do everything
+is kept, and so are the lines before and after, such as headings and short last
+paragraphs, up to the next menu, header, footer or sidebar.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ INLINE = {
 }
 #: Elements without content or end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Element names and such words that mark where an article ends; adverts and forms may also lie within one.
+BORDERS = {
+    "aside", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "contentinfo", "disqus", "footer", "header",
+    "masthead", "menu", "nav", "navbar", "navigation", "pagination", "related", "replies", "respond", "sidebar", "toolbar",
+}
 #: Words in a class, id or role that mark menus, notices, adverts, reader comments and the like.
 FRAME_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
@@ -49,30 +55,40 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?tru
 _WORD = re.compile(r"[a-z]+")
 
 
-def _is_frame(name: str, attributes: str) -> bool:
+def _frame(name: str, attributes: str) -> int:
+    """0 for an element with text of the page, 1 for one that is left out, 2 if the article also ends there."""
     if name in FRAME or name in SILENT:
-        return True
+        return 1 + (name in BORDERS)
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    marks = " ".join(_NAMES.findall(attributes)).lower()
-    return bool(_HIDDEN.search(attributes)) or any(w in FRAME_WORDS for w in _WORD.findall(marks))
+        return 0
+    words = set(_WORD.findall(" ".join(_NAMES.findall(attributes)).lower())) & FRAME_WORDS
+    return 2 if words & BORDERS else int(bool(words or _HIDDEN.search(attributes)))
+
 
+def lines_of(page: str) -> list[tuple[str, int, bool, bool]]:
+    """Text, length without link texts, whether in an article, and whether a menu, of each line of a page.
 
-def lines_of(page: str) -> list[tuple[str, int, bool]]:
-    """Text, length without link texts, and whether in an article, of each line of a page."""
-    lines: list[tuple[str, int, bool]] = []
+    Menus and the like that are left out have a line without text.
+    """
+    lines: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, int]] = []
     opened: dict[str, int] = {}
-    frames = at = 0
+    frames = at = anchors = 0
 
     def end_line() -> None:
+        nonlocal anchors
         text = " ".join(html.unescape("".join(parts)).split())
         links = sum(len(" ".join(html.unescape(t).split())) for t in linked)
-        lines.append((text, max(0, len(text) - links), bool(opened.get("article") or opened.get("main"))))
+        length = max(0, len(text) - links)
+        if text:
+            # Spaces between links are no text either.
+            menu = length < max(anchors, 1) and (anchors > 1 or bool(opened.get("li")))
+            lines.append((text, 0 if menu else length, bool(opened.get("article") or opened.get("main")), menu))
         parts.clear()
         linked.clear()
+        anchors = 0
 
     def close(name: str) -> int:
         ended = 0
@@ -110,7 +126,10 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         elif name not in VOID and not attributes.endswith("/"):
             if name not in INLINE and name not in ("html", "body"):
                 frames -= close("p")
-            frame = _is_frame(name, attributes)
+            frame = _frame(name, attributes)
+            anchors += name == "a" and not frames
+            if frame == 2 and not frames:
+                lines.append(("", 0, False, True))
             stack.append((name, frame))
             opened[name] = opened.get(name, 0) + 1
             frames += frame
@@ -121,16 +140,18 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """Main text of an HTML page: its lines joined by an empty line; empty for null."""
     lines = lines_of(page or "")
-    marked = any(inside and text for text, _, inside in lines)
-    lengths = [len(text) * inside if marked else length for text, length, inside in lines]
-    surge = 1 if marked else min(SURGE_LENGTH, max(lengths))
+    article = [text for text, _, inside, _ in lines if inside and text]
+    if article:
+        return "\n\n".join(article)
+    borders = [-1, *(i for i, line in enumerate(lines) if line[3]), len(lines)]
+    surge = max(1, min(SURGE_LENGTH, max((length for _, length, _, _ in lines), default=0)))
+    # Windows don't reach over a border, so a stretch between two of them belongs to the text as a whole or not.
     high = [
-        i for i in range(len(lengths)) if lengths[i] and sum(lengths[i : i + WINDOW_LINES]) >= surge
+        (first + 1, end)
+        for first, end in zip(borders, borders[1:])
+        if any(sum(line[1] for line in lines[i : min(i + WINDOW_LINES, end)]) >= surge for i in range(first + 1, end))
     ]
-    if not high or not surge:
-        return ""
-    end = min(high[-1] + WINDOW_LINES, len(lines))
-    return "\n\n".join(text for (text, _, _), n in zip(lines[high[0] : end], lengths[high[0] : end]) if text and n)
+    return "\n\n".join(text for text, *_ in lines[high[0][0] : high[-1][1]] if text) if high else ""
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

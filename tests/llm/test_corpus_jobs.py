@@ -168,6 +168,19 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert main_text.main_text(plain) == ("Long text. " * 20).strip() + "\n\nEnd."
 
 
+def test_main_text_of_unmarked_pages_keeps_short_blocks_at_both_ends():
+    long = "Long text. " * 20
+    blocks = ["A heading", "By someone", long.strip(), "Short one.", '<a href="x">All of this is a link</a>', "Short two."]
+    body = "".join(f"<div>{b}</div>\n" for b in blocks)
+    wanted = "\n\n".join(re.sub("<.*?>", "", b) for b in blocks)
+    assert main_text.main_text(body) == wanted
+    around = f"<p>My site</p><nav><a href=a>Home</a></nav>{body}<div class=sidebar>{long}</div><p>All rights reserved</p>"
+    assert main_text.main_text(around) == wanted
+    links = "<div><a href=a>Home</a> <a href=b>News</a> <a href=c>About</a></div>"
+    assert main_text.main_text(links + body + links) == wanted
+    assert main_text.main_text(body.replace("<div>Short one", "<div class=ad>Buy</div><div>Short one")) == wanted
+
+
 def test_rules_count_repeated_words_as_brute_force(documents, nothing):
     found = quality_rules.apply_quality_rules(documents.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
     texts = {r.doc_id: r.text for r in documents.collect()}
