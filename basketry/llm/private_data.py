@@ -1,10 +1,13 @@
 """Personal data in texts, and the words that would still reveal it.
 
 Addresses and numbers are found by their form. Masking them is not enough if
-the words around them occur with them only: by corpus counts, a term reveals
-an entity as strongly as their pointwise mutual information, and fully when
-that equals the entity's own information content. Terms that reveal more than
-a set share of it are marked too, in the documents that mention the entity.
+other words of their documents occur with them only: by corpus counts, a term
+reveals an entity as strongly as their pointwise mutual information, and fully
+when that equals the entity's own information content. Terms that reveal more
+than a set share of it are marked too, in the documents that mention the entity.
+
+Few documents are weak evidence. So a term counts as if it were also in some
+more documents, which mention the entity as often as the corpus does.
 """
 
 from __future__ import annotations
@@ -21,13 +24,11 @@ from basketry.llm.text import written
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-#: Words on either side of an entity that may reveal it.
-CONTEXT_WORDS = 8
 LEAST_TERM_LENGTH = 4
 #: Share of an entity's information content from which a term reveals it.
 DISCLOSURE = 0.9
-#: Different contexts in which a term must meet an entity; copies of one text are one context.
-LEAST_CONTEXTS = 3
+#: Documents of average content that each term is also counted in.
+PRIOR_DOCUMENTS = 1.0
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -75,25 +76,24 @@ def find_private_data(text: str) -> list[Span]:
     return spans
 
 
-def _mentions(text: str, spans: list[Span]) -> list[dict]:
-    """Each entity as a number, with the terms around it and a number for these as a whole."""
-    out = []
-    for kind, start, end in spans:
-        before = text[max(0, start - 40 * CONTEXT_WORDS) : start].split()[-CONTEXT_WORDS:]
-        after = text[end : end + 40 * CONTEXT_WORDS].split()[:CONTEXT_WORDS]
-        terms = sorted({t for w in (*before, *after) for t in _TERM.findall(w.lower()) if len(t) >= LEAST_TERM_LENGTH})
-        entity = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}")
-        context = xxhash.xxh64_intdigest(" ".join(terms))
-        out.append({"entity": entity - (1 << 63), "context": context - (1 << 63), "terms": terms})
-    return out
+def _entities(text: str, spans: list[Span]) -> list[int]:
+    """A number for each different entity."""
+    return sorted({xxhash.xxh64_intdigest(f"{kind}:{text[a:b].lower()}") - (1 << 63) for kind, a, b in spans})
+
+
+def _terms_beside(text: str, spans: list[Span]) -> list[str]:
+    """Different terms of a text with entities, other than the parts of these."""
+    parts, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        parts.append(text[at:start])
+        at = max(at, end)
+    rest = " ".join((*parts, text[at:])) if spans else ""
+    return sorted({t for t in _TERM.findall(rest.lower()) if len(t) >= LEAST_TERM_LENGTH})
 
 
 _SPANS = "array<struct<kind string, start bigint, end bigint>>"
-_FOUND = f"struct<spans {_SPANS}, mentions array<struct<entity bigint, context bigint, terms array<string>>>>"
+_FOUND = f"struct<spans {_SPANS}, entities array<bigint>, terms array<string>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-_MENTION_TYPE = pa.list_(
-    pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("terms", pa.list_(pa.string()))])
-)
 
 
 def _as_rows(spans: list[Span]) -> list[dict]:
@@ -101,14 +101,16 @@ def _as_rows(spans: list[Span]) -> list[dict]:
 
 
 def _find(texts: pa.Array) -> pa.Array:
-    spans, mentions = [], []
+    spans, entities, terms = [], [], []
     for text in texts:
         text = text.as_py() or ""
         found = find_private_data(text)
         spans.append(_as_rows(found))
-        mentions.append(_mentions(text, found))
+        entities.append(_entities(text, found))
+        terms.append(_terms_beside(text, found))
     return pa.StructArray.from_arrays(
-        [pa.array(spans, _SPAN_TYPE), pa.array(mentions, _MENTION_TYPE)], names=["spans", "mentions"]
+        [pa.array(spans, _SPAN_TYPE), pa.array(entities, pa.list_(pa.int64())), pa.array(terms, pa.list_(pa.string()))],
+        names=["spans", "entities", "terms"],
     )
 
 
@@ -136,30 +138,28 @@ def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def revealing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs (entity, term) whose term reveals the entity.
 
-    ``texts`` (text) is the whole corpus; ``mentions`` (key, entity, context,
-    terms) holds the entities of each document.
+    ``texts`` (key, text) is the whole corpus; ``mentions`` (key, entities,
+    terms) holds the entities of each document that has any, and its terms.
     """
-    near = mentions.select("key", "entity", "context", F.explode("terms").alias("term"))
-    together = written(
-        near.groupBy("entity", "term")
-        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("key").alias("together"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
-    )
-    holders = mentions.groupBy("entity").agg(F.countDistinct("key").alias("with_entity"))
+    each = mentions.select("key", F.explode("entities").alias("entity"), "terms")
+    holders = each.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    together = each.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     with_term = (
-        texts.select(F.explode(words).alias("term"))
-        .join(together.select("term").distinct(), "term", "left_semi")
-        .groupBy("term")
+        texts.dropDuplicates(["key"])
+        .select(F.explode(words).alias("term"))
+        .where(F.length("term") >= LEAST_TERM_LENGTH)
+        .groupBy(F.xxhash64("term").alias("number"))
         .agg(F.count("*").alias("with_term"))
     )
-    total = texts.count()
-    content = -F.log(F.col("with_entity") / F.lit(float(max(total, 1))))
-    information = F.log(F.least(F.lit(1.0), F.col("together") / F.col("with_term"))) + content
+    total = F.lit(float(max(texts.select("key").distinct().count(), 1)))
+    share = F.col("with_entity") / total
+    seen = (F.col("together") + PRIOR_DOCUMENTS * share) / (F.greatest("together", "with_term") + PRIOR_DOCUMENTS)
     return (
         together.join(holders, "entity")
-        .join(with_term, "term")
-        .where(information >= DISCLOSURE * content)
+        .withColumn("number", F.xxhash64("term"))
+        .join(with_term, "number")
+        .where(F.log(seen) - F.log(share) >= -DISCLOSURE * F.log(share))
         .select("entity", "term")
     )
 
@@ -172,10 +172,14 @@ def private_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     found = written(texts.select("doc_id", "key", F.arrow_udf(_find, _FOUND)("text").alias("f")).select("doc_id", "key", "f.*"))
-    mentions = written(found.select("key", F.inline("mentions")).distinct())
+    mentions = written(found.where(F.size("entities") > 0).select("key", "entities", "terms").dropDuplicates(["key"]))
     terms = revealing_terms(texts, mentions)
     wanted = (
-        mentions.select("key", "entity").distinct().join(terms, "entity").groupBy("key").agg(F.collect_set("term").alias("terms"))
+        mentions.select("key", F.explode("entities").alias("entity"), F.col("terms").alias("own"))
+        .join(terms, "entity")
+        .where(F.array_contains("own", F.col("term")))
+        .groupBy("key")
+        .agg(F.collect_set("term").alias("terms"))
     )
     added = texts.join(wanted, "key").dropDuplicates(["key"]).select("key", F.arrow_udf(_find_terms, _SPANS)("text", "terms").alias("added"))
     spans = F.concat("spans", F.coalesce("added", F.array().cast(_SPANS)))

@@ -213,6 +213,18 @@ def test_terms_that_reveal_an_address_are_marked(spark):
     assert all(masked[i] == texts[i] for i in range(6, 66))
 
 
+def test_terms_far_from_an_address_of_few_documents_are_marked(spark):
+    """Made-up address in two documents, with a word that is nowhere else at their other end."""
+    rng = random.Random(8)
+    common = [prose(rng, 1) for _ in range(40)]
+    texts = [f"zanzibarist {' '.join(rng.choices(common, k=60))} me@example.com" for _ in range(2)]
+    texts += [" ".join(rng.choices(common, k=60)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "s", 0, "x") for i, t in enumerate(texts)], SCHEMA)
+    masked = {r.doc_id: r.text for r in private_data.sanitised(docs).collect()}
+    expected = [t.replace("zanzibarist", "").replace("me@example.com", "<email>") for t in texts]
+    assert masked == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize("job, label, least", [(quality_model.quality_scores, "quality", 0.97), (toxicity.toxicity_scores, "toxic", 0.9)])
 def test_held_out_accuracy(spark, documents, nothing, job, label, least):
     stored, labels = (spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
