@@ -158,6 +158,21 @@ def test_nearest_vectors_reach_the_required_recall(spark):
     assert nearest.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_are_as_many_as_asked_for_when_lengths_differ_much(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(400, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[1] *= 100
+    # All others lie far from these queries, in whatever cell they are.
+    x[2:390, 0] = 5 + abs(x[2:390, 0])
+    x[390:] = -x[2:12]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = nearest.nearest_vectors(vectors, F.col("vec_id") >= 380).collect()
+    assert Counter(r.query_id for r in found) == {i: 20 for i in range(380, 400)}
+    few = nearest.nearest_vectors(vectors.where("vec_id >= 385"), F.col("vec_id") >= 380).collect()
+    assert Counter(r.query_id for r in few) == {i: 14 for i in range(385, 400)}
+
+
 def test_main_text_leaves_out_everything_around_the_article():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu</a></nav><div class="cookie notice">We
     use cookies</div><article><h1>Head &amp; tail</h1><script>var t="</p>";</script><p>One <b>two</b>\n three<br>four.<div class="ad">Buy
