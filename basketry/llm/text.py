@@ -7,11 +7,12 @@ characters; every job counts and compares words by this one definition.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.session import checkpoint_dir
@@ -45,6 +46,26 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``written`` whose copies are removed at the end of the block.
+
+    What is still needed after it has to be written before it ends.
+    """
+    folder = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
+
+    def write(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield write
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def texts_as_bytes(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; empty for null."""
     return [b"" if t is None else t for t in texts.cast(pa.binary()).to_pylist()]
