@@ -1,188 +1,100 @@
-"""Ordered computations within a key that stay balanced when one key is hot.
+"""Ordered computations that stay balanced however the keys are distributed.
 
 A running total or a previous-row lookup per customer is naturally a window
-partitioned by customer. When one customer (a reseller) holds a large share
-of all rows, that window puts the whole share into one task. Here a *hot*
-key -- one holding more than ``hot_share`` of all rows -- is cut into
-contiguous slices by the value of its first ordering column, each slice
-holding about ``hot_share`` of the rows; the window runs per (key, slice), and
-a small correction carries totals and last values across slice boundaries.
-
-Slices are a pure function of the row and of per-key minimum and maximum, so
-every branch of a plan, and every recomputation after a lost executor,
-assigns a row to the same slice. At most ``1 / hot_share`` keys are hot and
-they have about ``2 / hot_share`` slices in all, which bounds the two small
-tables that are broadcast.
+partitioned by customer, and a numbering of all rows a window over one
+partition. When one customer (a reseller) holds a large share of the rows,
+or all rows form one sequence, such a window is the work of one task.
+
+Here the rows are first cut into slices of about equal size along the key and
+the ordering columns together, at quantiles that Spark samples. A slice may
+hold many keys, and a key many slices. Windows run per slice and key, and where
+a key goes on from one slice to the next, its total or last value is carried
+over. Only the first key of a slice can come from the slice before, so
+what is carried has one row per slice at most.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry.session import materialize
 
 SLICE = "_slice"
-HOT = "_hot"
-DEFAULT_HOT_SHARE = 0.001
-
-
-def _position(df: DataFrame, col: str) -> Column:
-    """A double that never decreases along the column's ascending order."""
-    dtype = df.schema[col].dataType
-    c = F.col(col)
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        epoch = F.lit("1970-01-01 00:00:00").cast(dtype.simpleString())
-        return F.timestamp_diff("MICROSECOND", epoch, c).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
-    if isinstance(dtype, T.StringType):
-        # The first six UTF-8 bytes, left-aligned, as an exact integer: byte
-        # order is code point order, and a prefix never sorts after its
-        # extensions.
-        head = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    pos = c.cast("double")
-    return F.when(~F.isnan(pos), pos)
-
-
-def _is_fractional(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType))
-
-
-def row_numbers(
-    df: DataFrame, order: list[str], out: str, hot_share: float = DEFAULT_HOT_SHARE
-) -> DataFrame:
-    """Add ``out`` = 1, 2, ... in ``order`` across the whole DataFrame.
 
-    A global ``row_number`` would sort everything in one task; here the whole
-    table is one key, cut into range slices that are numbered in parallel
-    and offset by the counts of the slices before them. Rows equal in
-    ``order`` get consecutive numbers in either order.
+
+def ordered_slices(df: DataFrame, order: list[str], slices: int | None = None) -> DataFrame:
+    """``df`` with ``_slice``, which rises with ``order``; slices hold about equally many rows.
+
+    Rows equal in ``order`` share a slice. The slices are written once, so that
+    all later steps see the same ones. Without ``slices``, their number follows the
+    session's shuffle partitions and the size of the data.
     """
-    tagged = df.withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1).cast("bigint"))
-    numbered = running_sum(tagged, "_all", order, "_one", out, hot_share, whole=True)
-    return numbered.drop("_all", "_one")
-
-
-def _whole_slices(df: DataFrame, order: list[str], hot_share: float) -> DataFrame:
-    """Slices of a table that is one key: bounds are scalar subqueries, no join."""
-    staged = materialize(df.withColumn("_pos", _position(df, order[0])))
-    mn = staged.select(F.min("_pos")).scalar()
-    mx = staged.select(F.max("_pos")).scalar()
-    nb = F.lit(max(1, int(round(1 / hot_share))))
-    span = mx - mn
-    bucket = F.least(F.floor((F.col("_pos") - mn) * nb / span), nb - 1)
-    is_nan = F.isnan(F.col(order[0])) if _is_fractional(df, order[0]) else F.lit(False)
-    slice_ = (
-        F.when(is_nan, nb + 1)
-        .when(F.col("_pos").isNull(), F.lit(0))
-        .when(span <= 0, F.lit(1))
-        .otherwise(bucket + 1)
-        .cast("int")
-    )
-    return staged.withColumn(SLICE, slice_).withColumn(HOT, F.lit(True)).drop("_pos")
+    by_range = df.repartitionByRange(*order) if slices is None else df.repartitionByRange(slices, *order)
+    return materialize(by_range.withColumn(SLICE, F.spark_partition_id()))
 
 
-def key_slices(
-    df: DataFrame, key: str, order: list[str], hot_share: float = DEFAULT_HOT_SHARE
-) -> DataFrame:
-    """Tag each row with a slice: 0 for ordinary keys, a range bucket for hot ones."""
-    pos = _position(df, order[0])
-    # The input feeds several branches (per-key bounds, the slicing itself,
-    # the slice summaries); it is written once so that none recomputes it.
-    staged = materialize(df.withColumn("_pos", pos))
-    per_key = staged.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_mn"), F.max("_pos").alias("_mx")
-    )
-    # The row total is a scalar subquery: computed once, no join in the plan.
-    total = per_key.select(F.sum("_c")).scalar()
-    target = F.greatest(total * F.lit(hot_share), F.lit(1.0))
-    hot = per_key.where(F.col("_c") > target).select(
-        key, "_mn", "_mx", F.ceil(F.col("_c") / target).alias("_nb")
-    )
-    # hot has at most 1 / hot_share rows: each of its keys holds that share.
-    joined = staged.join(F.broadcast(hot), key, "left")
-    span = F.col("_mx") - F.col("_mn")
-    bucket = F.floor((F.col("_pos") - F.col("_mn")) * F.col("_nb") / span)
-    capped = F.least(bucket, F.col("_nb") - 1)
-    # Ordinary keys keep one slice, 0. A hot key's rows with a null position
-    # sort first and take slice 0; its buckets are slices 1..nb.
-    is_nan = F.isnan(F.col(order[0])) if _is_fractional(df, order[0]) else F.lit(False)
-    slice_ = (
-        F.when(F.col("_nb").isNull(), F.lit(0))
-        .when(is_nan, F.col("_nb") + 1)
-        .when(F.col("_pos").isNull(), F.lit(0))
-        .when(span <= 0, F.lit(1))
-        .otherwise(capped + 1)
-        .cast("int")
-    )
+def _carried(sliced: DataFrame, key: list[str], value: Column, carry: Column) -> DataFrame:
+    """``_carry`` for each key that goes on from an earlier slice, by key and slice."""
+    earlier = Window.partitionBy(*key).orderBy(SLICE)
     return (
-        joined.withColumn(SLICE, slice_)
-        .withColumn(HOT, F.col("_nb").isNotNull())
-        .drop("_pos", "_mn", "_mx", "_nb")
+        sliced.groupBy(*key, SLICE)
+        .agg(value.alias("_value"))
+        .select(*key, SLICE, carry.over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+                F.row_number().over(earlier).alias("_nth"))
+        .where(F.col("_nth") > 1)
+        .drop("_nth")
     )
 
 
-def _slice_summary(sliced: DataFrame, key: str, aggs: list[Column]) -> DataFrame:
-    """Per-(key, slice) aggregates, for keys that were cut into slices."""
+def _with_carry(local: DataFrame, carried: DataFrame, key: list[str]) -> DataFrame:
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"c.{c}")) for c in [*key, SLICE]]
+    # One row per slice at most, see above.
+    joined = local.alias("l").join(F.broadcast(carried.alias("c")), same, "left")
+    return joined.select("l.*", "c._carry")
+
+
+def row_numbers(df: DataFrame, order: list[str], out: str, slices: int | None = None) -> DataFrame:
+    """Add ``out`` = 1, 2, ... in ``order`` across the whole DataFrame.
+
+    Rows equal in ``order`` get consecutive numbers in either order.
+    """
+    sliced = ordered_slices(df, order, slices)
+    before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    number = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
     return (
-        sliced.where(F.col(HOT))
-        .groupBy(key, SLICE)
-        .agg(*aggs)
+        sliced.withColumn(out, number)
+        .join(F.broadcast(offsets), SLICE)
+        .select(*df.columns, (F.col(out) + F.col("_offset")).alias(out))
     )
 
 
 def running_sum(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    value: str,
-    out: str,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    whole: bool = False,
+    df: DataFrame, key: str | None, order: list[str], value: str, out: str, slices: int | None = None
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows up to this one.
 
-    ``whole`` says ``key`` is one constant value: the table is sliced as a
-    single hot key, with its bounds taken as scalar subqueries.
+    Without a ``key`` all rows are one sequence.
     """
-    sliced = _whole_slices(df, order, hot_share) if whole else key_slices(df, key, order, hot_share)
-    w = (
-        Window.partitionBy(key, SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = sliced.withColumn("_local", F.sum(value).over(w))
-    summary = _slice_summary(sliced, key, [F.sum(value).alias("_slice_total")])
-    before = Window.partitionBy(key).orderBy(SLICE).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = summary.select(key, SLICE, F.sum("_slice_total").over(before).alias("_offset"))
-    joined = local.join(F.broadcast(offsets), [key, SLICE], "left")
-    total = F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
-    return joined.withColumn(out, total).drop("_local", "_offset", SLICE, HOT)
+    keys = [key] if key else []
+    sliced = ordered_slices(df, [*keys, *order], slices)
+    upto = Window.partitionBy(SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumn("_local", F.sum(value).over(upto))
+    joined = _with_carry(local, _carried(sliced, keys, F.sum(value), F.sum("_value")), keys)
+    total = F.coalesce(F.col("_local") + F.col("_carry"), "_local", "_carry")
+    return joined.select(*df.columns, total.alias(out))
 
 
 def previous_value(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    value: str,
-    out: str,
-    hot_share: float = DEFAULT_HOT_SHARE,
+    df: DataFrame, key: str, order: list[str], value: str, out: str, slices: int | None = None
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the key's previous row in ``order`` (null first)."""
-    sliced = key_slices(df, key, order, hot_share)
-    w = Window.partitionBy(key, SLICE).orderBy(*order)
-    local = sliced.withColumn("_prev", F.lag(value).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
-    )
-    last_of_slice = F.max_by(F.col(value), F.struct(*[F.col(c) for c in order]))
-    summary = _slice_summary(sliced, key, [last_of_slice.alias("_last")])
-    ws = Window.partitionBy(key).orderBy(SLICE)
-    carry = summary.select(key, SLICE, F.lag("_last").over(ws).alias("_carry"))
-    joined = local.join(F.broadcast(carry), [key, SLICE], "left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    return joined.withColumn(out, prev).drop("_prev", "_first", "_carry", SLICE, HOT)
+    sliced = ordered_slices(df, [key, *order], slices)
+    rows = Window.partitionBy(SLICE, key).orderBy(*order)
+    local = sliced.withColumn("_prev", F.lag(value).over(rows)).withColumn("_first", F.row_number().over(rows) == 1)
+    last = F.max_by(F.struct(value), F.struct(*order))
+    joined = _with_carry(local, _carried(sliced, [key], last, F.last("_value")), [key])
+    previous = F.when(F.col("_first"), F.col(f"_carry.{value}")).otherwise(F.col("_prev"))
+    return joined.select(*df.columns, previous.alias(out))

@@ -8,11 +8,15 @@ partial aggregation before any shuffle instead of landing in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import brand_of, exact_mean, month_start
+from basketry.functions.sequence import running_sum
 from basketry.operators.reports import MEAN6_SQL, order_totals
+from basketry.session import materialize
 from basketry.sources.tables import shop_tables
 
 
@@ -481,3 +485,49 @@ GROUP BY oi.product_id, p.name
 def product_return_rates_from_store(spark: SparkSession, store: str) -> DataFrame:
     t = shop_tables(spark, store)
     return product_return_rates(t["products"], t["order_items"])
+
+
+def product_revenue_classes(
+    products: DataFrame, items: DataFrame, a: Decimal = Decimal("0.80"), b: Decimal = Decimal("0.95")
+) -> DataFrame:
+    """Class A, B or C of each product by the share of revenue that larger products bring in.
+
+    Products that earn anything are ranked by revenue, and ``revenue_ahead`` is that of all products
+    before one. It is in class A while that is less than the share ``a`` of the total, in B while less
+    than ``b``, and else in C, like all that earn nothing.
+    """
+    revenue = items.groupBy(F.col("product_id").alias("id")).agg(F.sum("total_price").alias("revenue"))
+    ranked = materialize(
+        products.select("id").join(revenue, "id", "left").select(
+            "id", F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"), (-F.col("revenue")).alias("falling")
+        )
+    )
+    earning = ranked.where("revenue > 0")
+    total = earning.select(F.sum("revenue").cast("decimal(30,2)")).scalar()
+    ahead = (F.col("upto") - F.col("revenue")).cast("decimal(30,2)")
+    within = lambda share: F.col("revenue_ahead") < F.lit(share).cast("decimal(6,4)") * total
+    classed = running_sum(earning, None, ["falling", "id"], "revenue", "upto").withColumn("revenue_ahead", ahead).select(
+        "id", "revenue", "revenue_ahead", F.when(within(a), "A").when(within(b), "B").otherwise("C").alias("class")
+    )
+    rest = ranked.where("revenue <= 0").select("id", "revenue", F.lit(None).cast("decimal(30,2)"), F.lit("C"))
+    return classed.union(rest)
+
+
+PRODUCT_REVENUE_CLASSES_SQL = """
+WITH r AS (
+  SELECT p.id, CAST(COALESCE(SUM(i.total_price), 0) AS DECIMAL(20,2)) AS revenue
+  FROM products p LEFT JOIN order_items i ON i.product_id = p.id GROUP BY p.id
+), s AS (
+  SELECT id, SUM(revenue) OVER (ORDER BY revenue DESC, id ROWS UNBOUNDED PRECEDING) - revenue AS ahead,
+         SUM(revenue) OVER () AS total
+  FROM r WHERE revenue > 0
+)
+SELECT r.id, r.revenue, CAST(s.ahead AS DECIMAL(30,2)) AS revenue_ahead,
+       CASE WHEN s.ahead < 0.80 * s.total THEN 'A' WHEN s.ahead < 0.95 * s.total THEN 'B' ELSE 'C' END AS class
+FROM r LEFT JOIN s USING (id)
+"""
+
+
+def product_revenue_classes_from_store(spark: SparkSession, store: str) -> DataFrame:
+    t = shop_tables(spark, store)
+    return product_revenue_classes(t["products"], t["order_items"])

@@ -1,7 +1,8 @@
 """Report jobs: SQL report files, report materialisation and chart datasets.
 
-Each job writes its results as Parquet tables under an output folder and
-returns one status row per result. A result's row count is read back from
+Each job writes its results as Parquet tables and returns one status row per
+result. Every run has a folder of its own below the output folder, named so that the
+latest comes last in name order; results of earlier runs stay readable. A result's row count is read back from
 the written files (Parquet footers hold it), so nothing is collected to the
 driver but the status rows. Errors surface on write: a lazily failing query
 (a division by zero, say) fails its own write job, whose output is never
@@ -10,7 +11,9 @@ committed, and the job records it and carries on.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from importlib import resources
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import charts as C
 from basketry.operators import reports as R
+from basketry.session import remove_own_folder
 from basketry.sources.tables import shop_tables
 
 # The names under which SQL report files see the shop tables.
@@ -73,10 +77,23 @@ def run_packaged_report(spark: SparkSession, store: str, name: str = "top_custom
     return run_sql_report(spark, shop_tables(spark, store), path)
 
 
+def new_run_folder(out_dir: str) -> str:
+    """A folder name below ``out_dir`` that no other run has, later ones after earlier ones."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{out_dir.rstrip('/')}/run-{now:%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}"
+
+
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a new Parquet table and return its row count."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Write ``df`` as a new Parquet table in a run's own folder and return its row count.
+
+    If that fails, nothing of it stays.
+    """
+    try:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path).count()
+    except Exception:
+        remove_own_folder(df.sparkSession, path)
+        raise
 
 
 def _message(err: Exception) -> str:
@@ -88,9 +105,10 @@ def run_report_folder(
 ) -> DataFrame:
     """Run every ``*.sql`` file directly in ``folder``, in name order.
 
-    Each result is written to ``<out_dir>/<stem>``; one status row per file:
+    Each result is written to ``<out_dir>/<run>/<stem>``; one status row per file:
     report, status ('ok' or 'error'), row_count, error.
     """
+    run = new_run_folder(out_dir)
     names = sorted(
         n for n in os.listdir(folder)
         if n.endswith(".sql") and os.path.isfile(os.path.join(folder, n))
@@ -100,7 +118,7 @@ def run_report_folder(
         stem = name[: -len(".sql")]
         try:
             df = run_sql_report(spark, tables, os.path.join(folder, name))
-            n = write_counted(df, f"{out_dir.rstrip('/')}/{stem}")
+            n = write_counted(df, f"{run}/{stem}")
             rows.append((stem, "ok", n, None))
         except Exception as err:  # a failing report is recorded, not raised
             rows.append((stem, "error", None, _message(err)))
@@ -114,10 +132,10 @@ def _write_all(
     label: str,
     keep_going: bool,
 ) -> DataFrame:
-    rows = []
+    run, rows = new_run_folder(out_dir), []
     for name, build in builders.items():
         try:
-            rows.append((name, write_counted(build(), f"{out_dir.rstrip('/')}/{name}")))
+            rows.append((name, write_counted(build(), f"{run}/{name}")))
         except Exception:
             if not keep_going:
                 raise

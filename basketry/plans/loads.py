@@ -215,33 +215,47 @@ PLANS = f"load_id string, batch string, {REPORT}"
 DONE = "load_id string"
 
 
-def _journal(store: str, part: str) -> str:
+def journal_path(store: str, part: str) -> str:
     return f"{store.rstrip('/')}/_loads/{part}"
 
 
 def _note(spark: SparkSession, store: str, part: str, rows: list[tuple], schema: str) -> None:
     """Add ``rows`` to a part of the journal, in one file."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(_journal(store, part))
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(journal_path(store, part))
 
 
 def _noted(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(schema).json(_journal(store, part))
+        return spark.read.schema(schema).json(journal_path(store, part))
     except AnalysisException:  # nothing was noted yet
         return spark.createDataFrame([], schema)
 
 
 def write_plan(
-    spark: SparkSession, store: str, batch: str, report: list[Row], accepted: dict[str, DataFrame]
+    spark: SparkSession,
+    store: str,
+    batch: str,
+    report: list[tuple],
+    accepted: dict[str, DataFrame],
+    load_id: str | None = None,
 ) -> None:
-    """Journal the ``accepted`` rows of each table, and then the plan to append them."""
-    load_id = uuid.uuid4().hex
+    """Journal the ``accepted`` rows of each table, and then the plan to append them.
+
+    ``report`` has table_name, rule and violations for each table's rules.
+    """
+    load_id = load_id or uuid.uuid4().hex
     for name, rows in accepted.items():
-        rows.write.parquet(_journal(store, f"rows/{load_id}/{name}"))
-    plan = [(load_id, batch, r["table_name"], r["rule"], r["violations"]) for r in report]
+        rows.write.parquet(journal_path(store, f"rows/{load_id}/{name}"))
+    plan = [(load_id, batch, *r) for r in report]
     _note(spark, store, "plans", plan, PLANS)
 
 
+def planned_load(spark: SparkSession, store: str, batch: str) -> str | None:
+    """Id of the load whose plan has these batches, if there is one."""
+    plan = _noted(spark, store, "plans", PLANS).where(F.col("batch") == batch).first()
+    return plan["load_id"] if plan else None
+
+
 def append_missing(spark: SparkSession, store: str, name: str, rows: DataFrame) -> None:
     """Append the rows whose id is not stored yet."""
     stored_ids = present_keys(read_table(spark, store, name).select("id"), rows, "id")
@@ -256,7 +270,7 @@ def finish_open_loads(spark: SparkSession, store: str) -> list[Row]:
         tables = {r["table_name"] for r in plan if r["load_id"] == load_id}
         for name in S.LOAD_ORDER:
             if name in tables:
-                rows = spark.read.parquet(_journal(store, f"rows/{load_id}/{name}"))
+                rows = spark.read.parquet(journal_path(store, f"rows/{load_id}/{name}"))
                 append_missing(spark, store, name, rows)
         _note(spark, store, "done", [(load_id,)], DONE)
     return plan
@@ -386,7 +400,7 @@ def resume_interrupted_load(
     """
     finish_open_loads(spark, store)
     batch = batch_fingerprint({name: batches[name] for name in BATCH_OF.values()})
-    if _noted(spark, store, "plans", PLANS).where(F.col("batch") == batch).isEmpty():
+    if planned_load(spark, store, batch) is None:
         load_shop_batch(spark, store, batches)
     tables = {t: read_table(spark, store, t) for t in
               ("customers", "products", "shop_orders", "order_items")}

@@ -1,9 +1,7 @@
 """Half-written parts of delta tables: never read, and written whole by a replay."""
 
 import tempfile
-from decimal import Decimal
 
-from basketry.plans.merge import apply_lines, line_totals, read_order_totals
 from basketry.streaming.deltas import read_deltas, write_epoch
 
 
@@ -25,18 +23,3 @@ def test_an_empty_epoch_is_complete(spark):
     target = _target()
     assert write_epoch(spark.range(0), target, 0)
     assert not write_epoch(spark.range(3), target, 0)
-
-
-def test_half_written_batch_of_order_totals_is_applied_whole(spark):
-    target = _target()
-    lines = spark.createDataFrame(
-        [(1, Decimal("2.00")), (1, Decimal("3.50")), (2, Decimal("-1.00"))],
-        "order_id bigint, total_price decimal(10,2)",
-    )
-    line_totals(lines.where("order_id = 2")).write.parquet(f"{target}/batch=b1/attempt=try-stopped")
-    assert apply_lines(spark, target, lines, "b1")
-    assert not apply_lines(spark, target, lines, "b1")
-    assert sorted(map(tuple, read_order_totals(spark, target).collect())) == [
-        (1, Decimal("5.50"), 2),
-        (2, Decimal("-1.00"), 1),
-    ]

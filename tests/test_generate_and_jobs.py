@@ -81,7 +81,17 @@ def test_report_folder_records_failures(spark):
     assert rows["a_ok"]["status"] == "ok" and rows["a_ok"]["row_count"] == 1
     assert rows["b_bad"]["status"] == "error" and rows["b_bad"]["row_count"] is None
     assert rows["c_lazy"]["status"] == "error" and rows["c_lazy"]["error"]
-    assert not os.path.exists(os.path.join(out, "c_lazy", "_SUCCESS"))
+    (run,) = os.listdir(out)
+    assert os.listdir(os.path.join(out, run)) == ["a_ok"]
+
+    # A second run into the same folder reports the same and leaves the first one's results.
+    again = {r["report"]: r for r in jobs.run_report_folder(spark, tables, folder, out).collect()}
+    assert {k: (r["status"], r["row_count"]) for k, r in again.items()} == {
+        k: (r["status"], r["row_count"]) for k, r in rows.items()
+    }
+    first, latest = sorted(os.listdir(out))
+    assert first == run
+    assert [r["name"] for r in spark.read.parquet(os.path.join(out, latest, "a_ok")).collect()] == ["A"]
 
 
 def test_load_cases(spark):
