@@ -46,6 +46,12 @@ FRAME_WORDS = {
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
+#: Words that go with the former in names such as "site-header" or "share-buttons".
+FILLERS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "inner", "js", "left", "links", "list", "main",
+    "page", "posts", "primary", "right", "secondary", "section", "site", "slot", "thread", "top", "unit", "wrap", "wrapper",
+}
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL,
@@ -55,27 +61,37 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=]|$)|aria-hidden\s*=\s*["']?tru
 _WORD = re.compile(r"[a-z]+")
 
 
-def _frame(name: str, attributes: str) -> int:
+def _marked(attributes: str, whole: bool) -> set[str]:
+    """Frame words in the names that an element has; with ``whole`` only of names that say nothing else."""
+    names = " ".join(_NAMES.findall(attributes)).lower()
+    words = [set(_WORD.findall(name)) for name in (names.split() if whole else [names])]
+    return FRAME_WORDS & set().union(*(w for w in words if not whole or w <= FRAME_WORDS | FILLERS))
+
+
+def _frame(name: str, attributes: str, whole: bool = False) -> int:
     """0 for an element with text of the page, 1 for one that is left out, 2 if the article also ends there."""
     if name in FRAME or name in SILENT:
         return 1 + (name in BORDERS)
     if not attributes or name in ("html", "body", "article", "main"):
         return 0
-    words = set(_WORD.findall(" ".join(_NAMES.findall(attributes)).lower())) & FRAME_WORDS
+    words = _marked(attributes, whole)
     return 2 if words & BORDERS else int(bool(words or _HIDDEN.search(attributes)))
 
 
-def lines_of(page: str) -> list[tuple[str, int, bool, bool]]:
+def lines_of(page: str, whole: bool = False) -> tuple[list[tuple[str, int, bool, bool]], int]:
     """Text, length without link texts, whether in an article, and whether a menu, of each line of a page.
 
-    Menus and the like that are left out have a line without text.
+    Menus and the like that are left out have a line without text. The number
+    is that of characters of articles that were left out for one word in the
+    name of an element, which with ``whole`` stay.
     """
     lines: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     stack: list[tuple[str, int]] = []
     opened: dict[str, int] = {}
-    frames = at = anchors = 0
+    frames = at = anchors = lost = 0
+    doubtful = False
 
     def end_line() -> None:
         nonlocal anchors
@@ -102,8 +118,10 @@ def lines_of(page: str) -> list[tuple[str, int, bool, bool]]:
 
     while True:
         tag = _MARKUP.search(page, at)
-        if not frames:
-            text = page[at : tag.start() if tag else len(page)]
+        text = page[at : tag.start() if tag else len(page)]
+        if frames:
+            lost += len(text.strip()) if doubtful and (opened.get("article") or opened.get("main")) else 0
+        else:
             parts.append(text)
             if opened.get("a"):
                 linked.append(text)
@@ -126,7 +144,9 @@ def lines_of(page: str) -> list[tuple[str, int, bool, bool]]:
         elif name not in VOID and not attributes.endswith("/"):
             if name not in INLINE and name not in ("html", "body"):
                 frames -= close("p")
-            frame = _frame(name, attributes)
+            frame = _frame(name, attributes, whole)
+            if frame and not frames:
+                doubtful = not whole and not _frame(name, attributes, True)
             anchors += name == "a" and not frames
             if frame == 2 and not frames:
                 lines.append(("", 0, False, True))
@@ -134,13 +154,21 @@ def lines_of(page: str) -> list[tuple[str, int, bool, bool]]:
             opened[name] = opened.get(name, 0) + 1
             frames += frame
     end_line()
-    return lines
+    return lines, lost
 
 
 def main_text(page: str | None) -> str:
-    """Main text of an HTML page: its lines joined by an empty line; empty for null."""
-    lines = lines_of(page or "")
+    """Main text of an HTML page: its lines joined by an empty line; empty for null.
+
+    A class such as "has-sidebar" may also belong to an element around the
+    article. Where such names would take out more of it than they leave, only
+    those count that name nothing but a menu, sidebar or the like.
+    """
+    lines, lost = lines_of(page or "")
     article = [text for text, _, inside, _ in lines if inside and text]
+    if lost > sum(map(len, article)):
+        lines, _ = lines_of(page, whole=True)
+        article = [text for text, _, inside, _ in lines if inside and text]
     if article:
         return "\n\n".join(article)
     borders = [-1, *(i for i, line in enumerate(lines) if line[3]), len(lines)]

@@ -95,6 +95,8 @@ def test_repeated_lines_keep_one_occurrence(spark, nothing):
         4: ("", 0),
     }
     assert near_lines.without_repeated_lines(nothing).count() == 0
+    clashing = near_lines.without_repeated_lines(docs.withColumn("n_removed", F.lit("x")).withColumn("places", F.lit(1)))
+    assert {r.doc_id: (r.text, r.n_removed) for r in clashing.collect()} == found
 
 
 def test_packing_keeps_every_word_once(documents, nothing):
@@ -196,6 +198,31 @@ def test_main_text_of_unmarked_pages_keeps_short_blocks_at_both_ends():
     assert main_text.main_text(body.replace("<div>Short one", "<div class=ad>Buy</div><div>Short one")) == wanted
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="wrapper has-sidebar"><article>{}</article></div>',
+        '<div class="content-sidebar-wrap"><main>{}</main></div>',
+        '<div id="page" class="site header-fixed"><article>{}</article></div>',
+        '<article><h1>Title</h1><div id="social-science">{}</div></article>',
+    ],
+)
+def test_main_text_keeps_articles_in_elements_named_after_a_part_of_the_page(around):
+    body = "<p>Long text that the page is about.</p><div class='share-buttons'>Share this</div><p>End.</p>"
+    comments = "<div id='comments'><article>A reader's comment that is longer than all of the text above it, and then some.</article></div>"
+    title = "Title\n\n" if "<h1>" in around else ""
+    assert main_text.main_text(around.format(body) + comments) == f"{title}Long text that the page is about.\n\nEnd."
+
+
+def test_main_texts_of_null_empty_and_repeated_rows(spark):
+    rows = [(1, "a", "<article>One</article>"), (1, "a", "<article>One</article>"), (2, None, None), (None, "b", ""), (3, "c", "<p>Plain")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = sorted(main_text.main_texts(pages).collect(), key=str)
+    wanted = [(1, "a", "One", 3), (1, "a", "One", 3), (2, None, "", 0), (None, "b", "", 0), (3, "c", "Plain", 5)]
+    assert [tuple(r) for r in found] == sorted(wanted, key=lambda r: f"Row(page_id={r[0]}, url={r[1]!r}")
+    assert main_text.main_texts(pages.limit(0)).count() == 0
+
+
 def test_rules_count_repeated_words_as_brute_force(documents, nothing):
     found = quality_rules.apply_quality_rules(documents.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
     texts = {r.doc_id: r.text for r in documents.collect()}
