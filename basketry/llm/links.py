@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from basketry.llm.text import written
 
+#: A function that stores rows and returns the stored ones, such as ``written``.
+Write = Callable[[DataFrame], DataFrame]
 
-def components(links: DataFrame) -> DataFrame:
+
+def components(links: DataFrame, write: Write = written) -> DataFrame:
     """Connected components of ``links`` (a, b): each linked id with the smallest it reaches.
 
     Alternates two steps until nothing changes: every node's larger
@@ -28,7 +31,8 @@ def components(links: DataFrame) -> DataFrame:
     never gathered in one task.
     """
     edges, state = _measured(
-        links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
+        links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(),
+        write,
     )
     before = None
     while state != before:
@@ -41,7 +45,8 @@ def components(links: DataFrame) -> DataFrame:
         edges, state = _measured(
             small.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
             .where("u > v")
-            .distinct()
+            .distinct(),
+            write,
         )
     roots = edges.select(F.col("v").alias("id")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
@@ -49,11 +54,11 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
-def _measured(edges: DataFrame) -> tuple[DataFrame, dict]:
+def _measured(edges: DataFrame, write: Write) -> tuple[DataFrame, dict]:
     """The edges, written, with their number and a sum of hashes that tells two sets apart."""
     seen = Observation()
     total = F.coalesce(F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.lit(0))
-    return written(edges.observe(seen, F.count("*").alias("n"), total.alias("total"))), seen.get
+    return write(edges.observe(seen, F.count("*").alias("n"), total.alias("total"))), seen.get
 
 
 def linked_groups(
@@ -63,6 +68,7 @@ def linked_groups(
     details: Callable[[DataFrame], DataFrame],
     linked: Callable[[Column, Column], Column],
     leader_rounds: int = 2,
+    write: Write = written,
 ) -> DataFrame:
     """Component of every row that is linked with another, as (id, component).
 
@@ -70,23 +76,23 @@ def linked_groups(
     (id, sketch) what ``close`` needs to rule out most pairs cheaply.
     ``details`` is asked in each step for the ids (id) of the pairs left, and
     returns (id, detail); ``linked`` decides on two details. The component is
-    the smallest id of the group.
+    the smallest id of the group. It reads what ``write`` has stored.
     """
     bucket = Window.partitionBy("key")
-    shared = written(
+    shared = write(
         postings.withColumn("lo", F.min("id").over(bucket))
         .withColumn("hi", F.max("id").over(bucket))
         .where("lo < hi")
         .select("key", "id")
         .distinct()
     )
-    ids = written(shared.select("id").distinct())
-    sketches = written(sketches.join(ids, "id", "left_semi"))
+    ids = write(shared.select("id").distinct())
+    sketches = write(sketches.join(ids, "id", "left_semi"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs)
-        full = written(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-        return written(
+        pairs = write(pairs)
+        full = write(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+        return write(
             pairs.join(_side(full, "detail", "a"), "a")
             .join(_side(full, "detail", "b"), "b")
             .where(linked(F.col("detail_a"), F.col("detail_b")))
@@ -109,7 +115,7 @@ def linked_groups(
         )
         found = verified(pairs)
         links = found if links is None else links.union(found)
-        undecided = written(_undecided(shared, components(links)))
+        undecided = write(_undecided(shared, components(links, write)))
     # A pair that shares several buckets is taken from the first of them only.
     keys = undecided.groupBy("id").agg(F.collect_list("key").alias("keys"))
     rows = undecided.join(sketches, "id").join(keys, "id").select("key", "id", "component", "sketch", "keys")
@@ -122,7 +128,7 @@ def linked_groups(
         .where(F.col("key") == first_shared)
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
-    return components(links.union(verified(pairs)))
+    return components(links.union(verified(pairs)), write)
 
 
 def _side(rows: DataFrame, value: str, side: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import checkpoint_dir
+from basketry.session import checkpoint_dir, remove_own_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANK_CHARACTERS = " \t\n\x0b\f\r"
@@ -34,6 +34,25 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
+#: Lets Spark remove a query's shuffle files when it ends, not when their Python objects go.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _copied(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back; the copy replaces its shuffle files, which go at once."""
+    spark = df.sparkSession
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def written(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
@@ -41,9 +60,7 @@ def written(df: DataFrame) -> DataFrame:
     of repeating everything before it. Like Spark's own checkpoints, the
     files stay until the folder is cleared.
     """
-    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _copied(df, f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -53,17 +70,10 @@ def copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     What is still needed after it has to be written before it ends.
     """
     folder = f"{checkpoint_dir(spark)}/{uuid.uuid4().hex}"
-
-    def write(df: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
     try:
-        yield write
+        yield lambda df: _copied(df, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own_folder(spark, folder)
 
 
 def texts_as_bytes(texts: pa.Array) -> list[bytes]:
