@@ -61,8 +61,20 @@ def _measured(edges: DataFrame, write: Write) -> tuple[DataFrame, dict]:
     return write(edges.observe(seen, F.count("*").alias("n"), total.alias("total"))), seen.get
 
 
+def shared_buckets(postings: DataFrame) -> DataFrame:
+    """Rows of ``postings`` (key, id; repeats allowed) whose bucket holds more than one id, once each."""
+    bucket = Window.partitionBy("key")
+    return (
+        postings.withColumn("lo", F.min("id").over(bucket))
+        .withColumn("hi", F.max("id").over(bucket))
+        .where("lo < hi")
+        .select("key", "id")
+        .distinct()
+    )
+
+
 def linked_groups(
-    postings: DataFrame,
+    shared: DataFrame,
     sketches: DataFrame,
     close: Callable[[Column, Column], Column],
     details: Callable[[DataFrame], DataFrame],
@@ -72,20 +84,13 @@ def linked_groups(
 ) -> DataFrame:
     """Component of every row that is linked with another, as (id, component).
 
-    ``postings`` (key, id) holds the buckets of each id, repeats allowed, and ``sketches``
-    (id, sketch) what ``close`` needs to rule out most pairs cheaply.
+    ``shared`` (key, id), the stored result of ``shared_buckets``, holds the buckets of each id, and
+    ``sketches`` (id, sketch) what ``close`` needs to rule out most pairs cheaply.
     ``details`` is asked in each step for the ids (id) of the pairs left, and
     returns (id, detail); ``linked`` decides on two details. The component is
     the smallest id of the group. It reads what ``write`` has stored.
     """
     bucket = Window.partitionBy("key")
-    shared = write(
-        postings.withColumn("lo", F.min("id").over(bucket))
-        .withColumn("hi", F.max("id").over(bucket))
-        .where("lo < hi")
-        .select("key", "id")
-        .distinct()
-    )
     ids = write(shared.select("id").distinct())
     sketches = write(sketches.join(ids, "id", "left_semi"))
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.links import linked_groups
+from basketry.llm.links import linked_groups, shared_buckets
 from basketry.llm.text import slices, texts_as_bytes, written
 
 SHINGLE_WORDS = 5
@@ -192,7 +192,7 @@ def near_duplicate_groups(
         return 100 * common >= similarity_percent * (F.size(a) + F.size(b) - common)
 
     groups = linked_groups(
-        classes.select(F.explode("buckets").alias("key"), "id"),
+        written(shared_buckets(classes.select(F.explode("buckets").alias("key"), "id"))),
         classes.select("id", "sketch"),
         lambda a, b: _close(a, b, similarity_percent),
         whole_sets,
