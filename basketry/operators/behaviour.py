@@ -253,6 +253,52 @@ FROM d GROUP BY customer_id HAVING COUNT(gap) > 0
 """
 
 
+#: An order is unusual if its total is more than this many times its customer's usual one.
+UNUSUAL_FACTOR = 10
+
+
+def unusual_orders(orders: DataFrame, items: DataFrame, factor: int = UNUSUAL_FACTOR) -> DataFrame:
+    """Orders whose total is more than ``factor`` times their customer's median order total.
+
+    Typing errors and misuse show up here before delivery. Orders without lines
+    have no total and don't count; a customer whose median isn't above zero has no
+    unusual orders. The median is exact. It is taken from positions in a
+    balanced order of all totals, as one customer may hold a large share of them.
+    """
+    header = orders.select(F.col("id").alias("order_id"), "customer_id", "created_at")
+    totals = order_totals(items).select("order_id", F.col("order_total").cast("decimal(20,2)").alias("order_total"))
+    placed = header.join(totals, "order_id").withColumn("_one", F.lit(1))
+    placed = materialize(running_sum(placed, "customer_id", ["order_total", "order_id"], "_one", "_position"))
+    sizes = placed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    middle = F.col("_position").isin(F.expr("(_n + 1) div 2"), F.expr("_n div 2 + 1"))
+    # With an odd number the middle row is both of the two.
+    two = F.min("order_total").cast("decimal(21,2)") + F.max("order_total")
+    usual = (
+        placed.join(sizes, "customer_id").where(middle)
+        .groupBy("customer_id")
+        .agg((two * F.lit(0.5).cast("decimal(2,1)")).cast("decimal(21,3)").alias("usual_total"))
+        .where("usual_total > 0")
+    )
+    return placed.join(usual, "customer_id").where(F.col("order_total") > F.col("usual_total") * factor).select(
+        "order_id", "customer_id", "created_at", "order_total", "usual_total"
+    )
+
+
+UNUSUAL_ORDERS_SQL = """
+WITH t AS (
+  SELECT o.id, o.customer_id, o.created_at, s.total
+  FROM shop_orders o JOIN (SELECT order_id, SUM(total_price) AS total FROM order_items GROUP BY order_id) s ON s.order_id = o.id
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY total, id) AS i, COUNT(*) OVER (PARTITION BY customer_id) AS n FROM t
+), m AS (
+  SELECT customer_id, CAST((MIN(total) + MAX(total)) * 0.5 AS DECIMAL(21,3)) AS usual
+  FROM r WHERE i IN ((n + 1) // 2, n // 2 + 1) GROUP BY customer_id
+)
+SELECT t.id AS order_id, t.customer_id, t.created_at, CAST(t.total AS DECIMAL(20,2)) AS order_total, m.usual AS usual_total
+FROM t JOIN m ON m.customer_id = t.customer_id WHERE m.usual > 0 AND t.total > 10 * m.usual
+"""
+
+
 def customer_cohort_retention_from_store(spark: SparkSession, store: str) -> DataFrame:
     return customer_cohort_retention(shop_tables(spark, store)["shop_orders"])
 
@@ -269,3 +315,8 @@ def customer_running_spend_from_store(spark: SparkSession, store: str) -> DataFr
 
 def days_between_orders_from_store(spark: SparkSession, store: str) -> DataFrame:
     return days_between_orders(shop_tables(spark, store)["shop_orders"])
+
+
+def unusual_orders_from_store(spark: SparkSession, store: str) -> DataFrame:
+    t = shop_tables(spark, store)
+    return unusual_orders(t["shop_orders"], t["order_items"])

@@ -1,26 +1,12 @@
-"""Exactly-once micro-batch output as per-epoch delta tables.
-
-Running totals over an unbounded key space (orders, customers) are not kept
-in the streaming state store, which would grow with every key ever seen.
-Each micro-batch instead aggregates its own rows and writes the result below
-``<target>/epoch=<batch id>``; the current totals are the sums over all
-epochs. Structured Streaming records in its checkpoint which input files
-each batch consumed, and replays an unfinished batch with the same id after
-a restart. Every attempt at a batch therefore writes to a folder of its own,
-and is recorded under ``<target>/_finished`` once it is complete. Readers see
-recorded attempts only, and a recorded batch is skipped: a replay neither
-loses rows of a half-written attempt nor writes twice.
-
-A long-running stream gains one folder per batch, and summing them all on
-every read grows with the stream's age. ``compact`` folds every epoch up to
-the newest into one snapshot of per-key totals, ``<target>/_snapshots/
-upto=<epoch>``, and then records the snapshot under ``<target>/
-_snapshot_commits/upto=<epoch>``; the record is written only after the
-snapshot is complete, so a compaction that stopped part-way is never read.
-``read_current`` returns the latest recorded snapshot plus the epochs
-written after it. Folders starting with ``_`` are invisible to a read of the
-epochs, and the epochs are never removed, so a snapshot is an index over
-them, not a replacement. Compact between drains of a scheduled job.
+"""Exactly-once output of micro-batches whose rows can't be told from repeats.
+
+Each micro-batch writes below ``<target>/epoch=<batch id>``. Structured
+Streaming records in its checkpoint which input files each batch consumed, and
+replays an unfinished batch with the same id after a restart. Every attempt at a
+batch therefore writes to a folder of its own, and is recorded under
+``<target>/_finished`` once it is complete. Readers see recorded attempts only, and a
+recorded batch is skipped: a replay neither loses rows of a half-written attempt
+nor writes twice.
 """
 
 from __future__ import annotations
@@ -29,7 +15,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _finished(target: str) -> str:
@@ -68,81 +53,3 @@ def read_deltas(spark: SparkSession, target: str, schema) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], schema)
     return deltas.join(finished, "attempt", "left_semi").drop("attempt")
-
-
-def _snapshot_path(target: str, upto: int) -> str:
-    return f"{target.rstrip('/')}/_snapshots/upto={upto}"
-
-
-def _commits_path(target: str) -> str:
-    return f"{target.rstrip('/')}/_snapshot_commits"
-
-
-def latest_snapshot(spark: SparkSession, target: str) -> int | None:
-    """The newest epoch folded into a recorded snapshot, or None."""
-    try:
-        return spark.read.parquet(_commits_path(target)).agg(F.max("upto")).first()[0]
-    except AnalysisException:
-        return None
-
-
-def read_current(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The latest snapshot's rows plus every epoch written after it.
-
-    The rows are partial sums per key, like the epochs themselves: a reader
-    sums them by key exactly as it would sum the epochs alone.
-    """
-    deltas = read_deltas(spark, target, schema)
-    upto = latest_snapshot(spark, target)
-    if upto is None:
-        return deltas
-    columns = [c for c in deltas.columns if c != "epoch"]
-    snapshot = spark.read.parquet(_snapshot_path(target, upto)).select(*columns)
-    newer = deltas.where(F.col("epoch") > F.lit(upto)).select(*columns)
-    return snapshot.unionByName(newer)
-
-
-def compact(
-    spark: SparkSession, target: str, schema, keys: list[str], min_epochs: int = 1
-) -> int | None:
-    """Fold the epochs written since the last snapshot into a new snapshot.
-
-    Every column but ``keys`` is a sum. Nothing is written unless at least
-    ``min_epochs`` epochs are newer than the last snapshot. Returns the
-    epoch the current snapshot reaches (None when there is none).
-    """
-    done = latest_snapshot(spark, target)
-    deltas = read_deltas(spark, target, schema)
-    if "epoch" not in deltas.columns:
-        return done
-    newer = deltas if done is None else deltas.where(F.col("epoch") > F.lit(done))
-    span = newer.agg(F.max("epoch").alias("top"), F.countDistinct("epoch").alias("n")).first()
-    if span["top"] is None or span["n"] < min_epochs:
-        return done
-    upto = int(span["top"])
-    types = {f.name: f.dataType for f in deltas.schema.fields}
-    sums = [c for c in deltas.columns if c != "epoch" and c not in keys]
-    folded = _upto(spark, target, schema, done, upto).groupBy(*keys).agg(
-        *[F.sum(c).cast(types[c]).alias(c) for c in sums]
-    )
-    try:
-        folded.write.mode("errorifexists").parquet(_snapshot_path(target, upto))
-    except AnalysisException:
-        # A compaction to this epoch stopped before its record: leave its
-        # files unread and keep the previous snapshot.
-        return done
-    spark.createDataFrame([(True,)], "complete boolean").write.mode("append").parquet(
-        f"{_commits_path(target)}/upto={upto}"
-    )
-    return upto
-
-
-def _upto(spark: SparkSession, target: str, schema, done: int | None, upto: int) -> DataFrame:
-    """The latest snapshot plus the epochs after it, up to ``upto``."""
-    deltas = read_deltas(spark, target, schema)
-    columns = [c for c in deltas.columns if c != "epoch"]
-    window = deltas.where(F.col("epoch") <= F.lit(upto))
-    if done is None:
-        return window.select(*columns)
-    snapshot = spark.read.parquet(_snapshot_path(target, done)).select(*columns)
-    return snapshot.unionByName(window.where(F.col("epoch") > F.lit(done)).select(*columns))

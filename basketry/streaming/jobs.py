@@ -2,28 +2,32 @@
 
 Sources are folders of Parquet files read with the declared schemas; new
 files are picked up as they land. Every job keeps its progress in a
-checkpoint folder, so a stopped job restarts where it left off, and writes
-through :mod:`basketry.streaming.deltas`, so a replayed micro-batch never
-writes twice. ``run_*`` helpers process everything available now and stop
+checkpoint folder, so a stopped job restarts where it left off.
+
+Running totals live in Spark's own state store, on RocksDB, so that the state of all
+orders and customers needn't fit in memory. After each micro-batch the totals that
+changed are appended to the job's target with the batch's number; the latest of a
+key counts. A batch that is replayed after a stop appends the same totals once more, which
+changes nothing. ``run_*`` helpers process everything available now and stop
 (``Trigger.AvailableNow``), which is how a scheduled job drains a landing
-folder, and with ``compact_after`` fold the per-batch deltas into a snapshot
-once that many have accumulated; ``start_*`` returns the running query for
-continuous use.
+folder; ``start_*`` returns the running query for continuous use.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry import schema as S
 from basketry.functions.columns import conform_money, month_start
 from basketry.operators.integrity import known_ids, present_keys
-from basketry.operators.reports import order_totals
-from basketry.streaming.deltas import compact, read_current, read_deltas, write_epoch
+from basketry.streaming.deltas import read_deltas, write_epoch
+
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(
@@ -50,7 +54,14 @@ def _start(
         .foreachBatch(batch_fn)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # A query keeps the settings it was started with; the session's own are put back.
+    conf = stream.sparkSession.conf
+    before = conf.get(_PROVIDER)
+    conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(_PROVIDER, before)
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -59,173 +70,122 @@ def _drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _fold(spark: SparkSession, target: str, schema, keys: list[str], after: int | None) -> None:
-    """After a drain, fold the per-batch deltas into a snapshot once ``after``
-    or more batches have accumulated since the last one (never when None)."""
-    if after is not None:
-        compact(spark, target, schema, keys, min_epochs=after)
+def _start_totals(
+    totals: DataFrame, checkpoint: str, target: str, available_now: bool, name: str
+) -> StreamingQuery:
+    """Append the rows of the streaming aggregate ``totals`` that a batch changes to ``target``."""
+
+    def per_batch(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("append").parquet(f"{target.rstrip('/')}/batch={batch}")
+
+    return _start(totals, per_batch, checkpoint, available_now, name, "update")
+
+
+def current_totals(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The latest total of each key; ``schema`` names the key first and the total second."""
+    key, total = (column.split()[0] for column in schema.split(", "))
+    stored = spark.read.schema(f"{schema}, batch bigint").parquet(target)
+    return stored.groupBy(key).agg(F.max_by(total, "batch").alias(total))
 
 
 # ------------------------------------------------------------ monthly counts
 
-MONTH_DELTA = "month timestamp_ntz, total_orders bigint"
+MONTH_TOTALS = "month timestamp_ntz, total_orders bigint"
 
 
 def start_orders_per_month(
     spark: SparkSession, source: str, checkpoint: str, target: str,
     files_per_batch: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Count each micro-batch's orders per calendar month into ``target``."""
+    """Keep the number of orders per calendar month in ``target``."""
     orders = read_stream(spark, source, S.SHOP_ORDERS, files_per_batch)
+    counts = orders.groupBy(month_start("created_at").alias("month")).agg(F.count(F.lit(1)).alias("total_orders"))
+    return _start_totals(counts, checkpoint, target, available_now, "orders_per_month")
 
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        delta = batch.groupBy(month_start("created_at").alias("month")).agg(
-            F.count(F.lit(1)).alias("total_orders")
-        )
-        write_epoch(delta, target, epoch)
-
-    return _start(orders, per_batch, checkpoint, available_now, "orders_per_month")
 
-
-def orders_per_month_result(spark: SparkSession, target: str) -> DataFrame:
-    deltas = read_current(spark, target, MONTH_DELTA)
-    return (
-        deltas.groupBy("month")
-        .agg(F.sum("total_orders").cast("bigint").alias("total_orders"))
-        .orderBy(F.asc_nulls_last("month"))
-    )
-
-
-def run_orders_per_month(
-    spark, source, checkpoint, target, files_per_batch=None, compact_after=None
-) -> DataFrame:
+def run_orders_per_month(spark, source, checkpoint, target, files_per_batch=None) -> DataFrame:
     _drain(start_orders_per_month(spark, source, checkpoint, target, files_per_batch, True))
-    _fold(spark, target, MONTH_DELTA, ["month"], compact_after)
-    return orders_per_month_result(spark, target)
+    return current_totals(spark, target, MONTH_TOTALS).orderBy(F.asc_nulls_last("month"))
 
 
 # --------------------------------------------------------------- order totals
 
-TOTAL_DELTA = "order_id bigint, order_total decimal(20,2)"
+ORDER_TOTALS = "order_id bigint, order_total decimal(20,2)"
+
+
+def _sum(amount: str) -> Column:
+    return F.sum(amount).cast("decimal(20,2)")
 
 
 def start_order_totals(
     spark: SparkSession, source: str, checkpoint: str, target: str,
     files_per_batch: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Sum each micro-batch's lines per order into ``target``."""
+    """Keep the total of each order in ``target`` while its lines arrive."""
     lines = read_stream(spark, source, S.ORDER_ITEMS, files_per_batch)
-
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        write_epoch(order_totals(batch), target, epoch)
-
-    return _start(lines, per_batch, checkpoint, available_now, "order_totals")
-
-
-def order_totals_result(spark: SparkSession, target: str) -> DataFrame:
-    deltas = read_current(spark, target, TOTAL_DELTA)
-    return deltas.groupBy("order_id").agg(
-        F.sum("order_total").cast("decimal(20,2)").alias("order_total")
-    )
+    totals = lines.groupBy("order_id").agg(_sum("total_price").alias("order_total"))
+    return _start_totals(totals, checkpoint, target, available_now, "order_totals")
 
 
-def run_order_totals(
-    spark, source, checkpoint, target, files_per_batch=None, compact_after=None
-) -> DataFrame:
+def run_order_totals(spark, source, checkpoint, target, files_per_batch=None) -> DataFrame:
     _drain(start_order_totals(spark, source, checkpoint, target, files_per_batch, True))
-    _fold(spark, target, TOTAL_DELTA, ["order_id"], compact_after)
-    return order_totals_result(spark, target)
+    return current_totals(spark, target, ORDER_TOTALS)
 
 
 # ---------------------------------------------------------------- top products
 
-REVENUE_DELTA = "product_id bigint, revenue decimal(20,2)"
+PRODUCT_REVENUE = "product_id bigint, revenue decimal(20,2)"
 
 
 def start_product_revenue(
     spark: SparkSession, source: str, checkpoint: str, target: str,
     files_per_batch: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Sum each micro-batch's line revenue per product into ``target``."""
+    """Keep the revenue of each product in ``target``."""
     lines = read_stream(spark, source, S.ORDER_ITEMS, files_per_batch)
-
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        delta = batch.groupBy("product_id").agg(F.sum("total_price").alias("revenue"))
-        write_epoch(delta, target, epoch)
-
-    return _start(lines, per_batch, checkpoint, available_now, "product_revenue")
+    revenue = lines.groupBy("product_id").agg(_sum("total_price").alias("revenue"))
+    return _start_totals(revenue, checkpoint, target, available_now, "product_revenue")
 
 
 def top_products_result(
     spark: SparkSession, target: str, products: DataFrame, k: int = 10
 ) -> DataFrame:
-    revenue = read_current(spark, target, REVENUE_DELTA).groupBy("product_id").agg(
-        F.sum("revenue").alias("revenue")
-    )
+    revenue = current_totals(spark, target, PRODUCT_REVENUE)
     return (
         revenue.join(products.select(F.col("id").alias("product_id"), "name", "price"), "product_id")
-        .select(
-            F.col("product_id").alias("id"),
-            "name",
-            "price",
-            F.col("revenue").cast("decimal(20,2)").alias("total_revenue"),
-        )
+        .select(F.col("product_id").alias("id"), "name", "price", F.col("revenue").alias("total_revenue"))
         .orderBy(F.desc("total_revenue"), F.asc("id"))
         .limit(k)
     )
 
 
-def run_top_products(
-    spark, source, checkpoint, target, products, files_per_batch=None, compact_after=None
-):
+def run_top_products(spark, source, checkpoint, target, products, files_per_batch=None) -> DataFrame:
     _drain(start_product_revenue(spark, source, checkpoint, target, files_per_batch, True))
-    _fold(spark, target, REVENUE_DELTA, ["product_id"], compact_after)
     return top_products_result(spark, target, products)
 
 
 # -------------------------------------------------------------- customer spend
 
-SPEND_DELTA = "customer_id bigint, total_spend decimal(20,2)"
+CUSTOMER_SPEND = "customer_id bigint, total_spend decimal(20,2)"
 
 
 def start_customer_spend(
     spark: SparkSession, source: str, checkpoint: str, target: str, orders: DataFrame,
     files_per_batch: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Add each micro-batch's line totals to its customers' spend in ``target``.
+    """Keep each customer's total spend in ``target`` while order lines arrive.
 
-    ``orders`` is the order-to-customer lookup; lines of unknown orders are
-    ignored. Each batch is first folded to one row per order, so only those
-    rows meet the lookup.
+    ``orders`` is the order-to-customer lookup; lines of unknown orders are ignored.
     """
     lines = read_stream(spark, source, S.ORDER_ITEMS, files_per_batch)
-    owners = orders.select(F.col("id").alias("order_id"), "customer_id")
-
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        delta = (
-            order_totals(batch)
-            .join(owners, "order_id")
-            .groupBy("customer_id")
-            .agg(F.sum("order_total").alias("total_spend"))
-        )
-        write_epoch(delta, target, epoch)
-
-    return _start(lines, per_batch, checkpoint, available_now, "customer_spend")
-
-
-def customer_spend_result(spark: SparkSession, target: str) -> DataFrame:
-    deltas = read_current(spark, target, SPEND_DELTA)
-    return deltas.groupBy("customer_id").agg(
-        F.sum("total_spend").cast("decimal(20,2)").alias("total_spend")
-    )
+    owned = lines.join(orders.select(F.col("id").alias("order_id"), "customer_id"), "order_id")
+    spend = owned.groupBy("customer_id").agg(_sum("total_price").alias("total_spend"))
+    return _start_totals(spend, checkpoint, target, available_now, "customer_spend")
 
 
-def run_customer_spend(
-    spark, source, checkpoint, target, orders, files_per_batch=None, compact_after=None
-):
+def run_customer_spend(spark, source, checkpoint, target, orders, files_per_batch=None) -> DataFrame:
     _drain(start_customer_spend(spark, source, checkpoint, target, orders, files_per_batch, True))
-    _fold(spark, target, SPEND_DELTA, ["customer_id"], compact_after)
-    return customer_spend_result(spark, target)
+    return current_totals(spark, target, CUSTOMER_SPEND)
 
 
 # ------------------------------------------------------- validated line append
@@ -351,40 +311,52 @@ def run_validated_line_append(spark, source, checkpoint, target, tables, new_pro
 
 # ---------------------------------------------------- daily revenue, watermarked
 
-DAILY = "day timestamp_ntz, orders bigint, revenue decimal(20,2)"
+DAILY = "day timestamp_ntz, lines bigint, revenue decimal(20,2)"
+#: Order lines as a feed delivers them: with the time they were written.
+TIMED_LINES = "id bigint, order_id bigint, total_price decimal(10,2), written_at timestamp_ntz"
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _instant(wall_clock: str) -> Column:
+    """A wall-clock time as the instant that UTC clocks show it.
+
+    Watermarks need a zoned TIMESTAMP. Counted so, day windows are wall-clock days in any
+    session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(wall_clock)))
 
 
 def start_daily_revenue(
-    spark: SparkSession, source: str, checkpoint: str, target: str, totals: DataFrame,
+    spark: SparkSession, orders: str, lines: str, checkpoint: str, target: str,
     lateness: str = "7 days", files_per_batch: int | None = None, available_now: bool = False,
 ) -> StreamingQuery:
-    """Daily orders and revenue over a stream of orders, final after ``lateness``.
+    """Daily lines and revenue from two streams, orders and lines; a day is final after ``lateness``.
 
-    ``totals`` (order_id, order_total) holds the orders' line totals. A day is
-    emitted once the watermark -- the latest order time seen minus
-    ``lateness`` -- has passed its end; orders arriving for a day already
-    emitted are dropped, and orders without a time have no day.
+    Lines count on the day of their order. The two may arrive in either order: each side waits in
+    the state store for the other until the watermark, the latest time seen on both
+    streams minus ``lateness``, has passed. Then a day is written once, and
+    rows that come even later are dropped. A line may be written up to ``lateness`` after its order.
+    Orders without a time have no day.
     """
-    orders = read_stream(spark, source, S.SHOP_ORDERS, files_per_batch)
-    with_totals = orders.join(
-        totals.withColumnRenamed("order_id", "id"), "id", "left"
-    ).where(F.col("created_at").isNotNull())
-    # Watermarks need a zoned TIMESTAMP: take the wall-clock time's epoch
-    # microseconds as the instant, so day windows are wall-clock days in any
-    # session time zone, and turn the window start back the same way.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    event = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("created_at")))
+    placed = (
+        read_stream(spark, orders, S.SHOP_ORDERS, files_per_batch)
+        .where("created_at is not null")
+        .select(F.col("id").alias("placed_id"), _instant("created_at").alias("placed_at"))
+        .withWatermark("placed_at", lateness)
+    )
+    written = (
+        read_stream(spark, lines, TIMED_LINES, files_per_batch)
+        .select("order_id", "total_price", _instant("written_at").alias("written_at"))
+        .withWatermark("written_at", lateness)
+    )
+    in_time = F.col("written_at").between(F.col("placed_at"), F.col("placed_at") + F.expr(f"INTERVAL {lateness}"))
     daily = (
-        with_totals.withColumn("event_time", event)
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.coalesce(F.sum("order_total"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
-        )
+        placed.join(written, (F.col("placed_id") == F.col("order_id")) & in_time)
+        .groupBy(F.window("placed_at", "1 day").alias("w"))
+        .agg(F.count(F.lit(1)).alias("lines"), _sum("total_price").alias("revenue"))
         .select(
-            F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), epoch).alias("day"),
-            "orders",
+            F.timestamp_add("MICROSECOND", F.unix_micros(F.col("w.start")), F.lit(_EPOCH).cast("timestamp_ntz")).alias("day"),
+            "lines",
             "revenue",
         )
     )
@@ -395,13 +367,6 @@ def start_daily_revenue(
     return _start(daily, per_batch, checkpoint, available_now, "daily_revenue")
 
 
-def daily_revenue_result(spark: SparkSession, target: str) -> DataFrame:
-    return read_deltas(spark, target, DAILY).select("day", "orders", "revenue").orderBy("day")
-
-
-def run_daily_revenue(spark, source, checkpoint, target, totals, lateness="7 days",
-                      files_per_batch=None) -> DataFrame:
-    _drain(start_daily_revenue(spark, source, checkpoint, target, totals, lateness,
-                               files_per_batch, True))
-    return daily_revenue_result(spark, target)
-
+def run_daily_revenue(spark, orders, lines, checkpoint, target, lateness="7 days", files_per_batch=None) -> DataFrame:
+    _drain(start_daily_revenue(spark, orders, lines, checkpoint, target, lateness, files_per_batch, True))
+    return read_deltas(spark, target, DAILY).select("day", "lines", "revenue").orderBy("day")

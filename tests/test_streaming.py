@@ -1,5 +1,6 @@
 """Streams: results equal the batch answers, restarts neither lose nor repeat rows."""
 
+import datetime as dt
 import tempfile
 from decimal import Decimal as D
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry import schema as S
 from basketry.operators import reports
 from basketry.streaming import jobs as stream
-from basketry.streaming.deltas import compact, latest_snapshot, write_epoch
+from basketry.streaming.deltas import write_epoch
 
 
 @pytest.fixture()
@@ -38,65 +39,47 @@ def test_order_totals_survive_a_restart(spark, dirs):
     assert sorted(tuple(r) for r in got_again.collect()) == rows
 
 
-def test_compacted_totals_equal_the_uncompacted_ones(spark, dirs):
+def test_a_replayed_batch_changes_no_total(spark, dirs):
     landing, checkpoint, target = dirs
-    waves = [_lines(spark, 0, 120), _lines(spark, 120, 90), _lines(spark, 210, 60)]
-    keys = ["order_id"]
-    assert compact(spark, target, stream.TOTAL_DELTA, keys) is None
-    seen = None
-    snapshots = []
-    for wave in waves:
-        wave.repartition(3).write.mode("append").parquet(landing)
-        stream.run_order_totals(spark, landing, checkpoint, target, files_per_batch=1)
-        seen = wave if seen is None else seen.unionByName(wave)
-        want = sorted(tuple(r) for r in reports.order_totals(seen).collect())
-        before = sorted(tuple(r) for r in stream.order_totals_result(spark, target).collect())
-        snapshots.append(compact(spark, target, stream.TOTAL_DELTA, keys))
-        after = sorted(tuple(r) for r in stream.order_totals_result(spark, target).collect())
-        assert before == after == want
-    # Each wave adds three epochs, and each compaction reaches the newest.
-    assert snapshots == [2, 5, 8]
-    assert latest_snapshot(spark, target) == 8
-    # Nothing new: no second snapshot of the same epochs.
-    assert compact(spark, target, stream.TOTAL_DELTA, keys) == 8
-    # Too few new epochs: left for a later compaction.
-    _lines(spark, 270, 10).repartition(1).write.mode("append").parquet(landing)
-    stream.run_order_totals(spark, landing, checkpoint, target, files_per_batch=1)
-    assert compact(spark, target, stream.TOTAL_DELTA, keys, min_epochs=5) == 8
+    _lines(spark, 0, 60).repartition(2).write.parquet(landing)
+    before = stream.run_order_totals(spark, landing, checkpoint, target, files_per_batch=1)
+    want = sorted(tuple(r) for r in before.collect())
+    # As after a stop between a batch's output and its commit: the same totals once more.
+    spark.read.parquet(f"{target}/batch=0").write.mode("append").parquet(f"{target}/batch=0")
+    assert sorted(tuple(r) for r in stream.current_totals(spark, target, stream.ORDER_TOTALS).collect()) == want
 
 
-def test_drains_fold_deltas_once_enough_have_accumulated(spark, dirs):
+def test_totals_are_kept_on_rocksdb_without_changing_the_session(spark, dirs):
     landing, checkpoint, target = dirs
-    first, second = _lines(spark, 0, 60), _lines(spark, 60, 30)
-    first.repartition(3).write.parquet(landing)
-    stream.run_order_totals(spark, landing, checkpoint, target, 1, compact_after=4)
-    assert latest_snapshot(spark, target) is None
-    second.repartition(2).write.mode("append").parquet(landing)
-    got = stream.run_order_totals(spark, landing, checkpoint, target, 1, compact_after=4)
-    assert latest_snapshot(spark, target) == 4
-    want = reports.order_totals(first.unionByName(second))
-    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    _lines(spark, 0, 20).coalesce(1).write.parquet(landing)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = stream.start_order_totals(spark, landing, checkpoint, target, available_now=True)
+    query.awaitTermination()
+    assert "rocksdb" in str(query.lastProgress).lower()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
 
 
-def test_unrecorded_snapshot_is_never_read(spark, dirs):
-    """A compaction that stopped before its record leaves files nobody reads."""
-    _, _, target = dirs
-    lines = _lines(spark, 0, 40)
-    write_epoch(reports.order_totals(lines), target, 0)
-    # Made-up leftovers of a stopped compaction: a snapshot with no record.
-    stray = spark.createDataFrame([(1, D("999.00"))], stream.TOTAL_DELTA)
-    stray.write.parquet(f"{target}/_snapshots/upto=0")
-    want = sorted(tuple(r) for r in reports.order_totals(lines).collect())
-    assert latest_snapshot(spark, target) is None
-    assert sorted(tuple(r) for r in stream.order_totals_result(spark, target).collect()) == want
-    # Compacting to the same epoch refuses to reuse the stray folder.
-    assert compact(spark, target, stream.TOTAL_DELTA, ["order_id"]) is None
-    write_epoch(reports.order_totals(_lines(spark, 40, 10)), target, 1)
-    assert compact(spark, target, stream.TOTAL_DELTA, ["order_id"]) == 1
-    both = reports.order_totals(lines.unionByName(_lines(spark, 40, 10)))
-    assert sorted(tuple(r) for r in stream.order_totals_result(spark, target).collect()) == sorted(
-        tuple(r) for r in both.collect()
-    )
+def test_daily_revenue_joins_two_streams_and_drops_late_rows(spark, dirs):
+    """Made-up orders and lines; a line comes before its order, and an order comes after its day is final."""
+    landing, checkpoint, target = dirs
+    day = lambda n, hour=9: dt.datetime(2024, 3, 1, hour) + dt.timedelta(days=n)
+
+    def land(orders, lines):
+        spark.createDataFrame(orders, S.SHOP_ORDERS).coalesce(1).write.mode("append").parquet(f"{landing}/orders")
+        spark.createDataFrame(lines, stream.TIMED_LINES).coalesce(1).write.mode("append").parquet(f"{landing}/lines")
+        return stream.run_daily_revenue(
+            spark, f"{landing}/orders", f"{landing}/lines", checkpoint, target, "2 days", files_per_batch=1
+        )
+
+    land([(1, 1, day(0)), (2, 1, None)], [(10, 1, D("5.00"), day(0, 10)), (11, 3, D("2.50"), day(0, 11)), (12, 2, D("9.00"), day(0))])
+    land([(3, 1, day(0, 8)), (4, 1, day(1))], [(13, 4, D("1.00"), day(1, 10)), (14, 1, D("-1.00"), day(0, 12))])
+    land([(5, 1, day(9))], [(15, 5, D("7.00"), day(9, 10))])
+    found = land([(6, 1, day(0)), (7, 1, day(20))], [(16, 6, D("100.00"), day(0, 10)), (17, 7, D("3.00"), day(20, 10))])
+    assert [tuple(r) for r in found.collect()] == [
+        (day(0, 0), 3, D("6.50")),
+        (day(1, 0), 1, D("1.00")),
+        (day(9, 0), 1, D("7.00")),
+    ]
 
 
 def test_replayed_epoch_is_not_written_twice(spark, dirs):
@@ -108,8 +91,6 @@ def test_replayed_epoch_is_not_written_twice(spark, dirs):
 
 
 def test_orders_per_month_counts_late_orders(spark, dirs):
-    import datetime as dt
-
     landing, checkpoint, target = dirs
     rows = [(i, 1, dt.datetime(2024, 1 + i % 12, 5)) for i in range(60)] + [(99, 2, None)]
     orders = spark.createDataFrame(rows, S.SHOP_ORDERS)
