@@ -80,6 +80,7 @@ def linked_groups(
     details: Callable[[DataFrame], DataFrame],
     linked: Callable[[Column, Column], Column],
     leader_rounds: int = 2,
+    few_buckets: bool = True,
     write: Write = written,
 ) -> DataFrame:
     """Component of every row that is linked with another, as (id, component).
@@ -87,7 +88,8 @@ def linked_groups(
     ``shared`` (key, id), the stored result of ``shared_buckets``, holds the buckets of each id, and
     ``sketches`` (id, sketch) what ``close`` needs to rule out most pairs cheaply.
     ``details`` is asked in each step for the ids (id) of the pairs left, and
-    returns (id, detail); ``linked`` decides on two details. The component is
+    returns (id, detail); ``linked`` decides on two details. With ``few_buckets`` each row carries all
+    its buckets, which saves repeated pairs but takes much room where there are many. The component is
     the smallest id of the group. It reads what ``write`` has stored.
     """
     bucket = Window.partitionBy("key")
@@ -121,19 +123,19 @@ def linked_groups(
         found = verified(pairs)
         links = found if links is None else links.union(found)
         undecided = write(_undecided(shared, components(links, write)))
-    # A pair that shares several buckets is taken from the first of them only.
-    keys = undecided.groupBy("id").agg(F.collect_list("key").alias("keys"))
-    rows = undecided.join(sketches, "id").join(keys, "id").select("key", "id", "component", "sketch", "keys")
-    first_shared = F.array_min(F.array_intersect("keys_a", "keys_b"))
+    rows = undecided.join(sketches, "id").select("key", "id", "component", "sketch")
+    new = (F.col("id_a") > F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
+    if few_buckets:
+        # A pair that shares several buckets is taken from the first of them only.
+        rows = rows.join(undecided.groupBy("id").agg(F.collect_list("key").alias("keys")), "id").select(*rows.columns, "keys")
+        new &= F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
     pairs = (
         rows.toDF("key", *(f"{c}_a" for c in rows.columns[1:]))
         .join(rows.toDF("key", *(f"{c}_b" for c in rows.columns[1:])), "key")
-        .where("id_a > id_b and component_a != component_b")
-        .where(close(F.col("sketch_a"), F.col("sketch_b")))
-        .where(F.col("key") == first_shared)
+        .where(new & close(F.col("sketch_a"), F.col("sketch_b")))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     )
-    return components(links.union(verified(pairs)), write)
+    return components(links.union(verified(pairs if few_buckets else pairs.distinct())), write)
 
 
 def _side(rows: DataFrame, value: str, side: str) -> DataFrame:
