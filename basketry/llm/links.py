@@ -122,7 +122,8 @@ def linked_groups(
         )
         found = verified(pairs)
         links = found if links is None else links.union(found)
-        undecided = write(_undecided(shared, components(links, write)))
+        # Not stored: this takes about as much room as the buckets, and is read once or twice.
+        undecided = _undecided(shared, components(links, write))
     rows = undecided.join(sketches, "id").select("key", "id", "component", "sketch")
     new = (F.col("id_a") > F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
     if few_buckets:
