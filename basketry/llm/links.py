@@ -5,7 +5,8 @@ pairs of a bucket costs the square of its size, and a bucket may hold a large
 share of all rows. ``linked_groups`` first compares each row only with one
 leader of each of its buckets. What that links is one group, whose rows need
 no comparison among each other; only pairs of a bucket that still lie in
-different groups are then compared, all of them, so that no link is lost.
+different groups are then compared, all of them, so that no link is lost. In
+each bucket one group, mostly the largest, is never paired with itself.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def linked_groups(
     close: Callable[[Column, Column], Column],
     details: Callable[[DataFrame], DataFrame],
     linked: Callable[[Column, Column], Column],
-    leader_rounds: int = 2,
+    typical: Callable[[DataFrame], DataFrame] | None = None,
     few_buckets: bool = True,
     write: Write = written,
 ) -> DataFrame:
@@ -88,7 +89,9 @@ def linked_groups(
     ``shared`` (key, id), the stored result of ``shared_buckets``, holds the buckets of each id, and
     ``sketches`` (id, sketch) what ``close`` needs to rule out most pairs cheaply.
     ``details`` is asked in each step for the ids (id) of the pairs left, and
-    returns (id, detail); ``linked`` decides on two details. With ``few_buckets`` each row carries all
+    returns (id, detail); ``linked`` decides on two details. ``typical`` gets the ids (id) that the first
+    leaders leave undecided, and returns those that may still be linked with each other, as (id, rank); the lowest
+    rank of a bucket leads it next. With ``few_buckets`` each row carries all
     its buckets, which saves repeated pairs but takes much room where there are many. The component is
     the smallest id of the group. It reads what ``write`` has stored.
     """
@@ -108,8 +111,14 @@ def linked_groups(
 
     links = None
     undecided = shared.withColumn("component", F.col("id"))
-    for turn in range(leader_rounds):
-        order = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "component")
+    for turn in range(2):
+        rank = []
+        if turn and typical:
+            ranks = write(typical(write(undecided.select("id").distinct())))
+            shared = write(undecided.join(ranks, "id").select("key", "id", "rank"))
+            undecided = _undecided(shared, groups)
+            rank = ["rank"]
+        order = F.struct(*rank, F.xxhash64("id", F.lit(turn)).alias("h"), "id", "component")
         pairs = (
             undecided.withColumn("leader", F.min(order).over(bucket))
             .where("component != leader.component")
@@ -123,18 +132,20 @@ def linked_groups(
         found = verified(pairs)
         links = found if links is None else links.union(found)
         # Not stored: this takes about as much room as the buckets, and is read once or twice.
-        undecided = _undecided(shared, components(links, write))
-    rows = undecided.join(sketches, "id").select("key", "id", "component", "sketch")
-    new = (F.col("id_a") > F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
+        groups = components(links, write)
+        undecided = _undecided(shared, groups)
+    rows = undecided.join(sketches, "id").select("key", "id", "component", "first", "sketch")
+    # The first group of a bucket is only compared with the others, and these with each other once.
+    new = (F.col("component_a") != F.col("component_b")) & (F.col("first_b") | (F.col("id_a") > F.col("id_b")))
     if few_buckets:
         # A pair that shares several buckets is taken from the first of them only.
         rows = rows.join(undecided.groupBy("id").agg(F.collect_list("key").alias("keys")), "id").select(*rows.columns, "keys")
         new &= F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
     pairs = (
-        rows.toDF("key", *(f"{c}_a" for c in rows.columns[1:]))
+        rows.where("not first").toDF("key", *(f"{c}_a" for c in rows.columns[1:]))
         .join(rows.toDF("key", *(f"{c}_b" for c in rows.columns[1:])), "key")
         .where(new & close(F.col("sketch_a"), F.col("sketch_b")))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b"))
     )
     return components(links.union(verified(pairs if few_buckets else pairs.distinct())), write)
 
@@ -144,7 +155,7 @@ def _side(rows: DataFrame, value: str, side: str) -> DataFrame:
 
 
 def _undecided(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of the buckets whose rows don't all lie in one group yet."""
+    """Rows of the buckets whose rows don't all lie in one group yet; ``first`` marks the group of the smallest id."""
     bucket = Window.partitionBy("key")
     return (
         shared.join(groups, "id", "left")
@@ -152,5 +163,6 @@ def _undecided(shared: DataFrame, groups: DataFrame) -> DataFrame:
         .withColumn("lo", F.min("component").over(bucket))
         .withColumn("hi", F.max("component").over(bucket))
         .where("lo < hi")
-        .select("id", "key", "component")
+        .withColumn("first", F.col("component") == F.col("lo"))
+        .drop("lo", "hi")
     )

@@ -16,6 +16,8 @@ words, or without text, are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ COORDINATES = 128
 #: A pair of similarity 0.8 differs in 19 of 128 two-bit values, give or take 4; more than 36 are as rare as
 #: a pair that the bands miss.
 SKETCH_DIFFERENCES = 36
+#: Two sets differ in at least as many shingles as in these bits, so they rule out pairs without a miss.
+PARITY_BITS = 1024
 #: Word hashes that a task remembers.
 REMEMBERED_WORDS = 1_000_000
 SLICE_SHINGLES = 1 << 16
@@ -101,6 +105,12 @@ def _as_long(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values, np.uint64).view(np.int64)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each value of the shingles' first bits, whether the set has an odd number of them."""
+    counts = np.bincount((shingles >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _set_ids(sets: list[np.ndarray]) -> pa.Array:
     """One number for each set, the same for equal sets; null for empty ones."""
     ids = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64)
@@ -123,7 +133,8 @@ def _describe(shingle_words: int):
                     buckets[:, b] = _mix(buckets[:, b] + signature[:, k])
             planes = [np.packbits((signature >> np.uint32(i) & np.uint32(1)).astype(np.uint8), axis=1) for i in (0, 1)]
             lengths = np.array([[len(sets[i])] for i in full], np.int64).reshape(-1, 1)
-            sketch = np.concatenate([np.concatenate(planes, axis=1).view(np.int64), lengths], axis=1)
+            odd = np.array([_parities(sets[i]) for i in full], np.int64).reshape(-1, PARITY_BITS // 64)
+            sketch = np.concatenate([np.concatenate(planes, axis=1).view(np.int64), lengths, odd], axis=1)
             column: list[pa.Array] = []
             for values in (_as_long(buckets), sketch):
                 rows: list[np.ndarray | None] = [None] * len(sets)
@@ -156,8 +167,10 @@ def _sets(shingle_words: int):
 
 
 def _close(a: Column, b: Column, similarity_percent: int) -> Column:
-    """Whether two sets may be similar: their sizes allow it and their sketches differ in few two-bit values."""
-    sizes = 100 * F.least(a[4], b[4]) >= similarity_percent * F.greatest(a[4], b[4])
+    """Whether two sets may be similar: their sizes and parities allow it, and few two-bit values differ."""
+    odd = reduce(add, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(5, 5 + PARITY_BITS // 64)))
+    most = (100 - similarity_percent) * (a[4] + b[4])
+    sizes = (100 * F.least(a[4], b[4]) >= similarity_percent * F.greatest(a[4], b[4])) & ((100 + similarity_percent) * odd <= most)
     differ = [F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + 2].bitwiseXOR(b[i + 2]))) for i in (0, 1)]
     return sizes & (differ[0] + differ[1] <= SKETCH_DIFFERENCES)
 
@@ -187,6 +200,19 @@ def near_duplicate_groups(
         one_document = classes.join(ids, "id", "left_semi").select("doc_id")
         return texts.join(one_document, "doc_id", "left_semi").mapInArrow(*_sets(shingle_words))
 
+    def typical(ids: DataFrame) -> DataFrame:
+        """Share of the shingles of each set that none of the others has.
+
+        A copy edited so much that it is linked with nothing has many of them, and is left out. The set with the
+        fewest is the most typical of its group, and so the best to compare the others with.
+        """
+        shingles = whole_sets(ids).select("id", F.explode("detail").alias("shingle"))
+        only = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+        own = only.groupBy("id").agg(F.count("*").alias("own"))
+        share = F.coalesce("own", F.lit(0)) / F.col("sketch")[4]
+        ranked = classes.join(ids, "id", "left_semi").join(own, "id", "left").select("id", share.alias("rank"))
+        return ranked.where(100 * F.col("rank") <= 100 - similarity_percent + 1e-6)
+
     def linked(a: Column, b: Column) -> Column:
         common = F.size(F.array_intersect(a, b)).cast("bigint")
         return 100 * common >= similarity_percent * (F.size(a) + F.size(b) - common)
@@ -197,6 +223,7 @@ def near_duplicate_groups(
         lambda a, b: _close(a, b, similarity_percent),
         whole_sets,
         linked,
+        typical,
     )
     grouped = classes.select("id", "doc_id").join(groups, "id", "left")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
