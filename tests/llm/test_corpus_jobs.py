@@ -82,6 +82,30 @@ def test_near_duplicates_match_brute_force(documents):
     assert all(r.kept and r.component_id is None for r in found if r.doc_id is None)
 
 
+def test_copies_edited_around_the_threshold_match_brute_force(spark):
+    words = [f"w{i}" for i in range(120)]
+    texts = []
+    for copy in range(60):
+        text = list(words)
+        for edit in range(copy % 12):
+            text[(7 * copy + 10 * edit) % 120] = f"x{copy}y{edit}"
+        texts.append(" ".join(text))
+    docs = spark.createDataFrame([(i, t, "s", 0, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = near_documents.near_duplicate_groups(docs, shingle_words=4).collect()
+    expected = brute_components(docs.collect(), 4, 80)
+    assert 1 < len(set(expected.values())) < 60
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
+def test_parities_differ_in_no_more_places_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 50, 5000):
+        a = rng.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+        b = np.unique(np.concatenate([a[: size * 4 // 5], rng.integers(0, 1 << 63, size // 5, np.uint64)]))
+        differ = near_documents._parities(a) ^ near_documents._parities(b)
+        assert sum(int(x).bit_count() for x in differ.view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
 def test_repeated_lines_keep_one_occurrence(spark, nothing):
     line = "the quick brown fox jumps over the lazy dog every single day"
     texts = [f"{line}\nshort one", f"first words of this other line here\n{line.upper()} 12!\n{line}", "short one", None, ""]
