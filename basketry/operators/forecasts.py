@@ -11,10 +11,11 @@ trained on earlier periods of the same length. All sums and fits run on the exec
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,8 +161,11 @@ def customer_reorder_probability(orders: DataFrame, as_of: dt.datetime = AS_OF,
     features = [c for c in now.columns if c not in ("customer_id", "last_order_at", "again")]
     vector = VectorAssembler(inputCols=features, outputCol="features")
     model = LogisticRegression(labelCol="again", regParam=1e-4, maxIter=50).fit(vector.transform(past))
-    scored = model.transform(vector.transform(now))
-    return scored.select("customer_id", "last_order_at", vector_to_array("probability")[1].alias("probability"))
+    # model.transform would send the fit's summary to the executors, and with it the session, which
+    # can't be serialised once any query in it was observed.
+    terms = (F.lit(float(c)) * F.col(f) for c, f in zip(model.coefficients, features))
+    margin = reduce(add, terms, F.lit(model.intercept))
+    return now.select("customer_id", "last_order_at", (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def product_demand_forecast_from_store(spark: SparkSession, store: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from basketry import schema as S
@@ -80,6 +81,20 @@ def test_reorder_probability_reads_no_later_order_and_needs_no_history(spark):
     assert forecasts.customer_reorder_probability(spark.createDataFrame([], S.SHOP_ORDERS)).count() == 0
 
 
+def test_reorder_probability_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Customers 0 to 9 order every 30 days, customers 10 to 19 once, long ago.
+    day = lambda n: forecasts.AS_OF - dt.timedelta(days=n)
+    regular = [(c, day(30 * i + c + 1)) for c in range(10) for i in range(30)]
+    once = [(c, day(890 + c)) for c in range(10, 20)]
+    orders = spark.createDataFrame([(i, *row) for i, row in enumerate(regular + once)], S.SHOP_ORDERS)
+    found = {r.customer_id: r.probability for r in forecasts.customer_reorder_probability(orders).collect()}
+    assert len(found) == 20
+    assert min(found[c] for c in range(10)) > 0.9 and max(found[c] for c in range(10, 20)) < 0.1
+
+
 def test_rolling_customers_count_twelve_calendar_months(spark):
     target = tempfile.mkdtemp(prefix="basketry-active-") + "/months"
     customers = spark.createDataFrame([(i, f"{i}@example.com", "x", None) for i in range(9)], S.CUSTOMERS)
