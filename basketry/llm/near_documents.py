@@ -218,7 +218,7 @@ def near_duplicate_groups(
         return 100 * common >= similarity_percent * (F.size(a) + F.size(b) - common)
 
     groups = linked_groups(
-        written(shared_buckets(classes.select(F.explode("buckets").alias("key"), "id"))),
+        [written(shared_buckets(classes.select(F.explode("buckets").alias("key"), "id")))],
         classes.select("id", "sketch"),
         lambda a, b: _close(a, b, similarity_percent),
         whole_sets,

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.llm import (
+    links,
     main_text,
     mixture,
     near_documents,
@@ -106,6 +107,14 @@ def test_parities_differ_in_no_more_places_than_the_sets():
         assert sum(int(x).bit_count() for x in differ.view(np.uint64)) <= len(np.setxor1d(a, b))
 
 
+def test_parts_hold_whole_buckets_and_all_of_them(spark):
+    postings = spark.range(4000).select(F.expr("id % 1000 AS key"), "id")
+    parts = [part.collect() for part in links.bucket_parts(postings, 4)]
+    assert sorted(r.id for part in parts for r in part) == list(range(4000))
+    assert sum(len({r.key for r in part}) for part in parts) == 1000
+    assert max(map(len, parts)) < 1400
+
+
 def test_repeated_lines_keep_one_occurrence(spark, nothing):
     line = "the quick brown fox jumps over the lazy dog every single day"
     texts = [f"{line}\nshort one", f"first words of this other line here\n{line.upper()} 12!\n{line}", "short one", None, ""]
