@@ -2,8 +2,11 @@
 
 import datetime as dt
 import tempfile
+import tracemalloc
 from decimal import Decimal as D
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from basketry import schema as S
@@ -65,6 +68,22 @@ def test_recommendations_beat_chance_on_held_out_orders(spark, sf001):
     assert hits / customers > chance
 
 
+def test_best_products_of_a_large_catalogue_need_little_memory():
+    rng = np.random.default_rng(5)
+    factors = rng.normal(size=(20_000, 4)).astype(np.float32)
+    users = pd.DataFrame({"id": range(2_000), "features": list(rng.normal(size=(2_000, 4)))})
+    product_ids = np.arange(20_000) * 3
+    tracemalloc.start()
+    found = pd.concat(M.best_products(users, product_ids, factors, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all scores at once take 160 MB, and their order twice that
+    assert found["id"].tolist() == [u for u in range(2_000) for _ in range(5)]
+    for user in (0, 99, 100, 1_999):
+        scores = factors @ users["features"][user].astype(np.float32)
+        assert found["product_id"][found["id"] == user].tolist() == product_ids[np.argsort(-scores)[:5]].tolist()
+
+
 def test_forecast_not_worse_than_last_month(spark, sf001):
     t = shop_tables(spark, sf001)
     r = M.spend_forecast_backtest(t["shop_orders"], t["order_items"]).first()
