@@ -135,6 +135,13 @@ def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """One row of each ``key``. Only the keys are shuffled, and the texts of those that repeat."""
+    repeated = written(texts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    once = texts.join(repeated, "key", "left_anti")
+    return once.unionByName(texts.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+
+
 def revealing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs (entity, term) whose term reveals the entity.
 
@@ -146,7 +153,7 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     together = each.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     with_term = (
-        texts.dropDuplicates(["key"])
+        _without_copies(texts)
         .select(F.explode(words).alias("term"))
         .where(F.length("term") >= LEAST_TERM_LENGTH)
         .groupBy(F.xxhash64("term").alias("number"))
@@ -171,9 +178,13 @@ def private_spans(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    found = written(texts.select("doc_id", "key", F.arrow_udf(_find, _FOUND)("text").alias("f")).select("doc_id", "key", "f.*"))
-    mentions = written(found.where(F.size("entities") > 0).select("key", "entities", "terms").dropDuplicates(["key"]))
-    terms = revealing_terms(texts, mentions)
+    # Texts with entities are kept beside them, so that they needn't be looked up among all others again.
+    found = written(
+        texts.select("doc_id", "key", "text", F.arrow_udf(_find, _FOUND)("text").alias("f"))
+        .select("doc_id", "key", "f.*", F.when(F.size("f.entities") > 0, F.col("text")).alias("text"))
+    )
+    mentions = written(found.where(F.size("entities") > 0).select("key", "entities", "terms", "text").dropDuplicates(["key"]))
+    terms = revealing_terms(texts.select("key", "text"), mentions)
     wanted = (
         mentions.select("key", F.explode("entities").alias("entity"), F.col("terms").alias("own"))
         .join(terms, "entity")
@@ -181,7 +192,7 @@ def private_spans(documents: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set("term").alias("terms"))
     )
-    added = texts.join(wanted, "key").dropDuplicates(["key"]).select("key", F.arrow_udf(_find_terms, _SPANS)("text", "terms").alias("added"))
+    added = mentions.select("key", "text").join(wanted, "key").select("key", F.arrow_udf(_find_terms, _SPANS)("text", "terms").alias("added"))
     spans = F.concat("spans", F.coalesce("added", F.array().cast(_SPANS)))
     return found.join(added, "key", "left").select("doc_id", "key", "spans", spans.alias("found"))
 

@@ -320,3 +320,12 @@ def test_messages_match_the_plain_recursion():
     for i in range(700):
         odds = own[i] if first[i] else own[i] * (trans[0, 1] + trans[1, 1] * odds) / (trans[0, 0] + trans[1, 0] * odds)
         assert forward[i] == pytest.approx(odds)
+
+
+def test_texts_without_copies_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(i, f"made-up text {i}") for i in range(50)], "key bigint, text string")
+    once = private_data._without_copies(rows.union(rows.where("key < 5")))
+    assert sorted(r.key for r in once.collect()) == list(range(50))
+    # Only the texts of repeated keys pass through an aggregate, all others through a filter.
+    plan = private_data._without_copies(rows).where("key >= 0")._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan
