@@ -93,16 +93,18 @@ def test_forecast_not_worse_than_last_month(spark, sf001):
 
 def test_watermark_finalises_days_and_drops_late_orders(spark):
     root = tempfile.mkdtemp(prefix="basketry-wm-")
-    landing, ck, target = f"{root}/landing", f"{root}/ck", f"{root}/target"
-    totals = spark.createDataFrame([(i, D("10.00")) for i in range(1, 40)],
-                                   "order_id bigint, order_total decimal(20,2)")
-    first = [(i, 1, dt.datetime(2024, 1, 1 + i // 3, 12)) for i in range(1, 30)]
-    spark.createDataFrame(first, S.SHOP_ORDERS).coalesce(1).write.parquet(landing)
-    stream.run_daily_revenue(spark, landing, ck, target, totals, "1 day")
+    orders, lines, ck, target = (f"{root}/{name}" for name in ("orders", "lines", "ck", "target"))
+
+    def run(placed):
+        """Land orders, each with one line of 10.00 written with it."""
+        written = [(i, i, D("10.00"), at) for i, _, at in placed]
+        spark.createDataFrame(placed, S.SHOP_ORDERS).coalesce(1).write.mode("append").parquet(orders)
+        spark.createDataFrame(written, stream.TIMED_LINES).coalesce(1).write.mode("append").parquet(lines)
+        return stream.run_daily_revenue(spark, orders, lines, ck, target, "1 day")
+
+    run([(i, 1, dt.datetime(2024, 1, 1 + i // 3, 12)) for i in range(1, 30)])
     late = [(30, 1, dt.datetime(2024, 1, 2, 12)), (31, 1, dt.datetime(2024, 1, 20, 12))]
-    spark.createDataFrame(late, S.SHOP_ORDERS).coalesce(1).write.mode("append").parquet(landing)
-    got = {r["day"]: (r["orders"], r["revenue"])
-           for r in stream.run_daily_revenue(spark, landing, ck, target, totals, "1 day").collect()}
+    got = {r["day"]: (r["lines"], r["revenue"]) for r in run(late).collect()}
     # Jan 2 was final before order 30 arrived: it keeps its first count.
     assert got[dt.datetime(2024, 1, 2)] == (3, D("30.00"))
     assert got[dt.datetime(2024, 1, 1)] == (2, D("20.00"))

@@ -59,6 +59,21 @@ def test_totals_are_kept_on_rocksdb_without_changing_the_session(spark, dirs):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
 
 
+def test_small_batches_do_not_save_hundreds_of_state_partitions(spark, dirs):
+    landing, checkpoint, target = dirs
+    _lines(spark, 0, 20).coalesce(1).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        query = stream.start_order_totals(spark, landing, checkpoint, target, available_now=True)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    most = max(16, 2 * spark.sparkContext.defaultParallelism)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions <= most
+
+
 def test_daily_revenue_joins_two_streams_and_drops_late_rows(spark, dirs):
     """Made-up orders and lines; a line comes before its order, and an order comes after its day is final."""
     landing, checkpoint, target = dirs
