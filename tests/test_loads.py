@@ -179,3 +179,18 @@ def test_valid_incoming_lines_keep_only_storable_rows(spark):
         (11, 2, 2, 2, Dec("6.00")),
         (12, 2, 1, 1, Dec("1.00")),
     ]
+
+
+def test_order_totals_of_many_lines_are_dealt_over_many_tasks(spark, monkeypatch):
+    from basketry import session
+    from basketry.plans.merge import merged_order_totals
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    tasks = 10 * spark.sparkContext.defaultParallelism
+    stored = spark.range(10 * tasks).selectExpr(
+        "id", "id div 2 order_id", "id product_id", "1 quantity", "cast(1.5 as decimal(10,2)) total_price"
+    )
+    totals = merged_order_totals(stored, stored.limit(0))
+    assert totals.rdd.getNumPartitions() == tasks
+    assert {(r["order_total"], r["lines"]) for r in totals.collect()} == {(3, 2)}
+    assert totals.count() == 5 * tasks
