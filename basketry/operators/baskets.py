@@ -22,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import materialize
+from basketry.session import materialize, spread
 from basketry.sources.tables import shop_tables
 
 
@@ -78,11 +78,12 @@ def basket_pairs(items: DataFrame, min_orders: int = 2, large_basket: int = 100)
         large_basket = 2**62
     b = baskets(items)
     frequent = _frequent_singletons(b, F.col("orders") >= min_orders).select("product_id")
-    fb = b.join(frequent, "product_id", "left_semi")
+    rows = items.count()
+    fb = spread(b.join(frequent, "product_id", "left_semi"), rows, "order_id")
     sizes = fb.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
     # Every branch below reads the sized baskets: write them once.
     sized = _checkpoint(fb.join(sizes, "order_id"))
-    small = sized.where(F.col("_size") <= large_basket).select("order_id", "product_id")
+    small = spread(sized.where(F.col("_size") <= large_basket).select("order_id", "product_id"), rows, "order_id")
     large = sized.where(F.col("_size") > large_basket).select("order_id", "product_id")
     small_counts = (
         _pairs_within(small, ["order_id"])

@@ -150,3 +150,15 @@ def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame(rows, S.ORDER_ITEMS)
     got = {r[0]: r[1] for r in baskets.copurchase_components(chain).collect()}
     assert got == {**{p: 1 for p in range(1, 61)}, 200: 200}
+
+
+def test_pairs_of_many_baskets_are_dealt_over_many_tasks(spark, monkeypatch):
+    from basketry import session
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    tasks = 10 * spark.sparkContext.defaultParallelism
+    lines = spark.range(10 * tasks).selectExpr("id div 2 order_id", "id % 4 product_id")
+    pairs = baskets.basket_pairs(lines)
+    assert f", {tasks}), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    each = 10 * tasks // 4
+    assert sorted(tuple(r) for r in pairs.collect()) == [(0, 1, each), (2, 3, each)]
