@@ -74,6 +74,22 @@ def test_small_batches_do_not_save_hundreds_of_state_partitions(spark, dirs):
     assert query.lastProgress.stateOperators[0].numShufflePartitions <= most
 
 
+def test_customer_spend_writes_few_files_a_batch(spark, dirs):
+    landing, checkpoint, target = dirs
+    lines = spark.range(600).selectExpr("id", "id order_id", "1L product_id", "1 quantity", "cast(2 as decimal(10,2)) total_price")
+    lines.coalesce(1).write.parquet(landing)
+    orders = spark.range(600).selectExpr("id", "id customer_id")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        spend = stream.run_customer_spend(spark, landing, checkpoint, target, orders).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(tuple(r) for r in spend) == [(i, D("2.00")) for i in range(600)]
+    files = spark.read.parquet(f"{target}/batch=0").inputFiles()
+    assert len(files) <= max(16, 2 * spark.sparkContext.defaultParallelism)
+
+
 def test_daily_revenue_joins_two_streams_and_drops_late_rows(spark, dirs):
     """Made-up orders and lines; a line comes before its order, and an order comes after its day is final."""
     landing, checkpoint, target = dirs
