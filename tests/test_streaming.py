@@ -90,6 +90,29 @@ def test_customer_spend_writes_few_files_a_batch(spark, dirs):
     assert len(files) <= max(16, 2 * spark.sparkContext.defaultParallelism)
 
 
+def test_customer_spend_does_not_sort_all_orders_for_each_batch(spark, dirs, capsys):
+    landing, checkpoint, target = dirs
+    _lines(spark, 0, 200).coalesce(1).write.parquet(landing)
+    # Orders read from files and too large to broadcast, as they are in a shop of any size.
+    spark.range(37).selectExpr("id", "id % 4 customer_id").write.parquet(f"{target}-orders")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orders = spark.read.parquet(f"{target}-orders")
+        query = stream.start_customer_spend(spark, landing, checkpoint, target, orders, available_now=True)
+        query.awaitTermination()
+        query.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    found = {r.customer_id: r.total_spend for r in stream.current_totals(spark, target, stream.CUSTOMER_SPEND).collect()}
+    expected = dict.fromkeys(range(4), D(0))
+    for i in range(200):
+        expected[i % 37 % 4] += D(f"{i % 11}.25")
+    assert found == expected
+
+
 def test_daily_revenue_joins_two_streams_and_drops_late_rows(spark, dirs):
     """Made-up orders and lines; a line comes before its order, and an order comes after its day is final."""
     landing, checkpoint, target = dirs
