@@ -14,6 +14,8 @@ All draws come from hashes, so that reruns agree.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,12 +114,19 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), F.inline("sources")).select("rank", "shard", "quota").where("quota > 0")
 
 
+def _draw() -> Column:
+    return F.xxhash64(F.lit(SEED), "doc_id")
+
+
+def _block() -> Column:
+    """The block of a document among those of its source, which has ``n_documents``."""
+    return F.pmod(_draw(), F.ceil(F.col("n_documents") / BLOCK_DOCUMENTS)).cast("bigint")
+
+
 def _taken_words(documents: DataFrame, sources: DataFrame) -> DataFrame:
     """``documents`` with their block, and ``extra``: whether the last, partial round takes them."""
     rows = documents.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    draw = F.xxhash64(F.lit(SEED), "doc_id")
-    blocks = F.ceil(F.col("n_documents") / BLOCK_DOCUMENTS)
-    rows = written(rows.withColumn("draw", draw).withColumn("block", F.pmod(draw, blocks).cast("bigint")))
+    rows = written(rows.withColumn("draw", _draw()).withColumn("block", _block()))
     before = Window.partitionBy("rank").orderBy("block")
     sizes = rows.groupBy("rank", "block").agg(F.sum("size").alias("block_size"), F.first("rest").alias("rest"))
     sizes = sizes.withColumn("place", F.row_number().over(before) - 1).withColumn("upto", F.sum("block_size").over(before))
@@ -139,14 +148,8 @@ def _taken_words(documents: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.where((left <= 0) | (left >= F.col("block_size"))).withColumn("extra", left > 0).unionByName(edge)
 
 
-def mixed_rows(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """How the mix uses each row of ``documents`` (doc_id, source, size).
-
-    Adds ``source_size``, ``target`` (the source's), ``taken`` (words that the
-    mix takes from the row, repeats counted) and ``shards`` (the shard of each
-    copy). Documents are taken whole, at most MOST_REPEATS times. Documents
-    without words are taken as often as others but add nothing.
-    """
+def _dealt_rows(documents: DataFrame, weights: tuple[int, ...]) -> DataFrame:
+    """What ``mixed_rows`` returns, with each row's ``block`` and its source's ``n_documents``."""
     documents = written(documents.select("doc_id", "source", "size"))
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
     rounds = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(MOST_REPEATS)).cast("bigint")
@@ -172,10 +175,25 @@ def mixed_rows(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
         rows.join(shards, ["rank", "place"], "left")
         .withColumn("taken", copies * F.col("size"))
         .withColumn("shards", F.transform(F.filter("turns", lambda t: t.round < copies), lambda t: t.shard))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))
+        .withColumn("shards", F.coalesce("shards", F.array().cast("array<int>")))
     )
 
 
+def mixed_rows(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """How the mix uses each row of ``documents`` (doc_id, source, size).
+
+    Adds ``source_size``, ``target`` (the source's), ``taken`` (words that the
+    mix takes from the row, repeats counted) and ``shards`` (the shard of each
+    copy). Documents are taken whole, at most MOST_REPEATS times. Documents
+    without words are taken as often as others but add nothing.
+    """
+    return _dealt_rows(documents, weights).select("doc_id", "source", "size", "source_size", "target", "taken", "shards")
+
+
+def _same(left: str, right: str, *columns: str) -> Column:
+    return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns))
+
+
 def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The mix itself: ``documents`` (doc_id, source, text, ...) with each row as often as it is taken.
 
@@ -183,11 +201,25 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     its text, each is taken alike.
     """
     sized = documents.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    plan = mixed_rows(sized, weights).where(F.size("shards") > 0)
-    plan = plan.groupBy("doc_id", "source", "size").agg(F.first("shards").alias("_shards"))
-    keys = [F.col(f"d.{c}").eqNullSafe(F.col(f"p.{c}")) for c in ("doc_id", "source")]
-    taken = documents.alias("d").join(plan.alias("p"), keys[0] & keys[1] & (count_words(F.col("d.text")) == F.col("p.size")))
-    copies = taken.select("d.*", F.posexplode("p._shards").alias("_copy", "_shard"))
+    plan = written(_dealt_rows(sized, weights).select("doc_id", "source", "size", "n_documents", "block", "shards"))
+    # All documents of a block go to the same shards, except in the one block of a source that is only partly taken.
+    # So the texts meet small tables, and are shuffled once, to their shards.
+    ends = written(plan.groupBy("source", "block").agg(F.min("shards").alias("_shards"), F.max("shards").alias("most")))
+    partly = ends.where("_shards != most").select("source", "block")
+    single = plan.alias("p").join(partly.alias("e"), _same("p", "e", "source", "block"), "left_semi")
+    single = written(single.groupBy("doc_id", "source", "size").agg(F.first("shards").alias("_own")))
+    sources = written(plan.groupBy("source").agg(F.first("n_documents").alias("n_documents")))
+    taken = (
+        documents.alias("d")
+        .join(sources.alias("s"), _same("d", "s", "source"))
+        .select(F.struct("d.*").alias("row"), "d.doc_id", "d.source", "n_documents")
+        .withColumn("block", _block())
+        .alias("d")
+        .join(ends.alias("e"), _same("d", "e", "source", "block"))
+        .join(single.alias("p"), _same("d", "p", "doc_id", "source") & (count_words(F.col("d.row.text")) == F.col("p.size")), "left")
+        .withColumn("_shards", F.when(F.col("_shards") == F.col("most"), F.col("_shards")).otherwise(F.col("_own")))
+    )
+    copies = taken.select("row.*", F.posexplode("_shards").alias("_copy", "_shard"))
     shuffled = copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(SEED), "_copy", "doc_id"))
     return shuffled.select(documents.columns)
 

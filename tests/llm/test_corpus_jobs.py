@@ -164,6 +164,17 @@ def test_mixture_meets_targets_and_deals_each_copy_once(spark, documents, nothin
     assert mixture.mix(nothing).count() == 0
 
 
+def test_mix_repeats_documents_as_planned_and_shuffles_texts_once(spark, capsys):
+    rows = [(i, f"text {i} " * (i % 50), f"s{i % 3}" if i % 11 else None) for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    sizes = [(i, source, len(text.split())) for i, text, source in rows]
+    planned = mixture.mixed_rows(spark.createDataFrame(sizes, "doc_id bigint, source string, size bigint")).collect()
+    mixed = mixture.mix(documents)
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: len(r.shards) for r in planned if r.shards})
+    mixture.mix(documents).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_split_quotas_sum_to_what_was_given(spark):
     quotas = spark.createDataFrame([(1, 50), (2, 7), (3, 0)], "rank int, quota bigint")
     found = mixture.split_quotas(quotas, 5).collect()
